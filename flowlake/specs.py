@@ -55,6 +55,7 @@ class DatasetSpec:
     expected_rows: int | None = None
     extra_numeric: tuple[str, ...] = field(default_factory=tuple)
     columns: tuple[str, ...] = field(default_factory=tuple)  # raw payload columns, table order
+    normalize_names: bool = False  # source header names -> lower_snake lake column names
 
     def measure_source(self, canonical: str) -> str:
         return self.measures[canonical]
@@ -78,6 +79,7 @@ class DatasetSpec:
             expected_rows=int(row["expected_rows"]),
             extra_numeric=self.extra_numeric,
             columns=self.columns,
+            normalize_names=self.normalize_names,
         )
 
 
@@ -131,6 +133,7 @@ CIC = DatasetSpec(
     capture_time_col="timestamp",
     capture_time_format="day_month_year",
     lake_path="/data/raw/cic",
+    normalize_names=True,
     # Raw payload columns of the cic lake table, in table order (normalised header names).
     columns=(
         "flow_id", "source_ip", "source_port", "destination_ip", "destination_port",

@@ -75,32 +75,44 @@ def family_balance(df: DataFrame, copies: F.Column) -> DataFrame:
     return agg.withColumn("pct_after", F.lit(100.0) * F.col("n_after") / total)
 
 
-def _pair_name(a: str, b: str) -> str:
-    return f"{a}__{b}"
-
-
-def feature_correlation(df: DataFrame, cols: Sequence[str] = FEATURE_COLS) -> DataFrame:
+def feature_correlation(
+    df: DataFrame, cols: Sequence[str] = FEATURE_COLS, weight: str | F.Column | None = None
+) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``: ``feature_a, feature_b, corr``.
 
-    One aggregate computes the population covariance of each unordered pair and each population
-    standard deviation (Spark's numerically stable online moments). A constant column gives
-    NULL; the diagonal is exactly 1 otherwise.
+    Two passes of plain sums (the stable two-pass form of the co-moments): the first gives the
+    weighted means and each column's min and max, the second the centred co-moments of every
+    unordered pair. ``weight`` counts a row that many times (a repeated row of an oversampled
+    table) without materialising the copies. A constant column (min equal to max) gives NULL;
+    the diagonal is exactly 1 otherwise.
     """
     cols = list(cols)
-    aggs = [F.stddev_pop(c).alias(f"sd__{c}") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i + 1 :]:
-            aggs.append(F.covar_pop(a, b).alias(_pair_name(a, b)))
-    moments = df.agg(*aggs)
+    w = F.lit(1.0) if weight is None else (F.col(weight) if isinstance(weight, str) else weight).cast("double")
+    first = df.agg(
+        F.sum(w).alias("n"),
+        *[F.sum(w * F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)],
+        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)],
+    ).first()
+    n = first["n"] or 0.0
+    means = [(first[f"s{i}"] / n) if n else 0.0 for i in range(len(cols))]
+    constant = [first[f"lo{i}"] is None or first[f"lo{i}"] == first[f"hi{i}"] for i in range(len(cols))]
+    centred = [F.col(c) - F.lit(means[i]) for i, c in enumerate(cols)]
+    sums = []
+    for i in range(len(cols)):
+        for j in range(i, len(cols)):
+            sums.append(F.sum(w * centred[i] * centred[j]).alias(f"m{i}_{j}"))
+    moments = df.agg(*sums)
     entries = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            sa, sb = F.col(f"sd__{a}"), F.col(f"sd__{b}")
-            if i == j:
-                corr = F.when(sa > 0, F.lit(1.0))
+            if constant[i] or constant[j]:
+                corr = F.lit(None)
+            elif i == j:
+                corr = F.lit(1.0)
             else:
-                lo, hi = (a, b) if i < j else (b, a)
-                corr = F.when((sa > 0) & (sb > 0), F.try_divide(F.col(_pair_name(lo, hi)), sa * sb))
+                lo, hi = min(i, j), max(i, j)
+                corr = F.col(f"m{lo}_{hi}") / F.sqrt(F.col(f"m{lo}_{lo}") * F.col(f"m{hi}_{hi}"))
             entries.append(
                 F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), corr.cast("double").alias("corr"))
             )

@@ -92,8 +92,12 @@ def _hash_balanced_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pearson matrix of the nine features over the whole hash-balanced training table."""
-    return reports.feature_correlation(_hash_balanced_features(spark, tables_dir))
+    """Pearson matrix of the nine features over the whole hash-balanced training table.
+
+    Each unified row is weighted by its number of copies in the training table.
+    """
+    u = materialize(unified(FlowTables(spark, tables_dir), keep_key=True), "unified_keyed")
+    return reports.feature_correlation(u, weight=hash_copies("flow_key", 1.5, 42))
 
 
 def _corr_sql() -> str:

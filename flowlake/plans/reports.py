@@ -41,7 +41,8 @@ CLASS_DISTRIBUTION_SQL = (
 
 def class_distribution_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normal and attack flows after Poisson oversampling of attacks (mean 1.5, seed 42)."""
-    u = unified(FlowTables(spark, tables_dir))
+    # Sampling reads a materialised table, so a recomputed partition draws the same rows.
+    u = materialize(unified(FlowTables(spark, tables_dir)), "unified_flows")
     return reports.class_distribution(oversample(u, fraction=1.5, method="poisson", seed=42))
 
 
@@ -130,7 +131,7 @@ def feature_correlation_sample(spark: SparkSession, tables_dir: str) -> DataFram
     This is how a quick heat map is usually drawn; because the oversampled table lists normal
     rows first, the sample can miss attacks entirely. ``feature_correlation`` uses every row.
     """
-    u = unified(FlowTables(spark, tables_dir))
+    u = materialize(unified(FlowTables(spark, tables_dir)), "unified_flows")
     balanced = oversample(u, fraction=1.5, method="poisson", seed=42)
     sample = materialize(take_rows(balanced, list(FEATURE_COLS), 10_000), "correlation_sample")
     return reports.feature_correlation(sample)

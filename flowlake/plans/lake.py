@@ -12,6 +12,7 @@ from flowlake.plans.common import FlowTables
 from flowlake.session import materialize, scratch_path
 from flowlake.sources import messages as msg
 from flowlake.sources.csv_lines import dataset_of_file, parse_lines, row_counts
+from flowlake.sources.lake import list_files, validate_files
 from flowlake.sources.transport import ParquetTopics
 from flowlake.specs import DEFAULT_SPECS, specs_from_table
 
@@ -156,56 +157,6 @@ def replay_lake_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- lake validation -------------------------------------------------------------------------
 
-def ancestors(path_col: str = "path") -> F.Column:
-    """Every ancestor folder of a path ('/a/b/c.parquet' -> ['/a/b', '/a'])."""
-    parts = F.split(F.col(path_col), "/")
-    n = F.size(parts)
-    return F.transform(
-        F.sequence(F.lit(2), n - 1), lambda k: F.array_join(F.slice(parts, 1, k), "/")
-    )
-
-
-def validate_files(files: DataFrame, spec_table: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per dataset spec: data files and bytes in its lake folder, landed rows against expected.
-
-    A file counts as a data file when it sits directly in the folder and its name contains
-    '.parquet' (case-sensitive); bytes count files at any depth. Files are matched to folders
-    by exploding each path's ancestors and equi-joining on the folder (no cross join); the spec
-    table holds one row per dataset.
-    """
-    specs = spec_table.select("dataset", F.col("lake_path").alias("folder"), "expected_rows")
-    by_folder = (
-        files.select("path", "length", F.explode(ancestors()).alias("folder"))
-        .select(
-            "folder",
-            "length",
-            F.substring_index(F.col("path"), "/", -1).alias("name"),
-            (F.regexp_replace(F.col("path"), "/[^/]*$", "") == F.col("folder")).alias("direct"),
-        )
-        .join(F.broadcast(specs.select("folder")), "folder", "left_semi")
-        .groupBy("folder")
-        .agg(
-            F.count_if(F.col("direct") & F.col("name").contains(".parquet")).alias("n_files"),
-            F.sum("length").alias("n_bytes"),
-        )
-    )
-    return (
-        specs.join(by_folder, "folder", "left")
-        .join(counts, "dataset", "left")
-        .select(
-            "dataset",
-            F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
-            F.coalesce("n_bytes", F.lit(0)).cast("bigint").alias("n_bytes"),
-            F.col("expected_rows").cast("bigint"),
-            F.coalesce("actual_rows", F.lit(0)).cast("bigint").alias("actual_rows"),
-        )
-        .withColumn(
-            "ok",
-            F.abs(F.col("actual_rows") - F.col("expected_rows")) <= F.lit(0.05) * F.col("expected_rows"),
-        )
-    )
-
-
 def validate_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake check after ingest, over the lake listing table and the landed tables."""
     t = FlowTables(spark, tables_dir)
@@ -232,29 +183,6 @@ SELECT s.dataset, coalesce(f.n_files, 0)::BIGINT AS n_files, coalesce(f.n_bytes,
 FROM dataset_specs s LEFT JOIN f USING (dataset) LEFT JOIN c USING (dataset)"""
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Recursive listing of a folder (``path, length, modification_time``), metadata only.
-
-    Uses the Hadoop file system API, which includes hidden side files ('.crc', '_SUCCESS')
-    that Spark's data sources skip.
-    """
-    import datetime
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    rows = []
-    if fs.exists(p):
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            path = st.getPath().toUri().getPath()
-            ts = datetime.datetime.fromtimestamp(st.getModificationTime() / 1000, datetime.timezone.utc)
-            rows.append((path, int(st.getLen()), ts))
-    return spark.createDataFrame(rows, "path string, length bigint, modification_time timestamp")
-
-
 def run_validate_lake(spark: SparkSession, spec_table: DataFrame, lake_root: str) -> DataFrame:
     """Validation entry point after ingest: list the lake folders (no file is read) and count
     the landed rows of each dataset folder."""

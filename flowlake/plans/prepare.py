@@ -209,7 +209,7 @@ def run_prepare_training_set(
     6. Return the reports: stage counts, class distribution before and after, dataset
        composition and feature correlation, plus the written training set.
     """
-    raws = {s.name: read_lake(spark, p) for s, p in zip(specs, (unsw_path, cic_path))}
+    raws = {s.name: read_lake(spark, p, spec=s) for s, p in zip(specs, (unsw_path, cic_path))}
     keep_key = method == "hash"
     stages = []
     for s in specs:

@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, merge_schema: bool = True, spec=None) -> DataFrame:
     """Scan a raw lake folder.
 
     Files written at different times may carry different column sets (a batch that lacked a
@@ -27,7 +27,7 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> Data
     """
     df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     if "fields" in df.columns and dict(df.dtypes)["fields"].startswith("map"):
-        return flatten_landed(df)
+        return flatten_landed(df, list(spec.columns) if spec is not None and spec.columns else None)
     return df
 
 

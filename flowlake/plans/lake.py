@@ -131,13 +131,16 @@ def end_to_end_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---- replay ----------------------------------------------------------------------------------
 
-def replay_messages(raw: DataFrame, topic: str) -> DataFrame:
-    """Raw lake rows -> ``topic, key, value``: every column a JSON member (NULL as null,
-    ``_ingest_ts`` a number); equal rows get equal keys (a digest of the value)."""
+def replay_messages(raw: DataFrame, specs) -> DataFrame:
+    """Raw lake rows -> ``topic, key, value``: the topic of each row's ``_dataset``, every
+    column a JSON member (NULL as null, ``_ingest_ts`` a number); equal rows get equal keys
+    (a digest of the value)."""
+    from flowlake.plans.producer import topic_of_dataset
+
     value = F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"})
-    return raw.select(F.lit(topic).alias("topic"), value.alias("value")).select(
+    return raw.select(topic_of_dataset(specs, F.col("_dataset")).alias("topic"), value.alias("value")).select(
         "topic",
-        F.concat(F.lit(topic), F.lit(":"), F.sha2(F.col("value"), 256)).alias("key"),
+        F.concat(F.coalesce(F.col("topic"), F.lit("")), F.lit(":"), F.sha2(F.col("value"), 256)).alias("key"),
         "value",
     )
 
@@ -148,7 +151,7 @@ def replay_lake_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = specs_from_table(t.table("dataset_specs"))
     out = None
     for s in specs:
-        part = replay_messages(t.raw(s), s.topic)
+        part = replay_messages(t.raw(s), specs)
         out = part if out is None else out.unionByName(part)
     out = materialize(out, "replay")
     ParquetTopics(scratch_path(spark, "replay_topics")).publish(out)

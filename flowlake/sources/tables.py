@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.specs import LINEAGE_COLS
+from flowlake.specs import DatasetSpec, spec_for
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,7 +17,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_lake(spark: SparkSession, path: str, merge_schema: bool = True, spec=None) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, merge_schema: bool = True, spec: DatasetSpec | None = None) -> DataFrame:
     """Scan a raw lake folder.
 
     Files written at different times may carry different column sets (a batch that lacked a
@@ -27,25 +27,18 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True, spec=No
     """
     df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
     if "fields" in df.columns and dict(df.dtypes)["fields"].startswith("map"):
-        return flatten_landed(df, list(spec.columns) if spec is not None and spec.columns else None)
+        if spec is None:
+            names = [r["dataset"] for r in df.select("dataset").distinct().collect()]
+            if len(names) != 1:
+                raise ValueError(f"landed folder {path} holds datasets {names}; pass its spec")
+            spec = spec_for(names[0])
+        return flatten_landed(df, spec)
     return df
 
 
-def flatten_landed(landed: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """Landed messages (``fields`` map) -> the raw table shape: payload columns then lineage.
+def flatten_landed(landed: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Landed messages (``fields`` map) -> the raw table shape of ``spec``: its payload columns
+    (a member missing from a message reads as NULL), then the lineage columns."""
+    from flowlake.sources.messages import lake_fields, raw_row
 
-    ``names`` fixes the payload columns; without it the distinct member names are read from the
-    data (a small set: one entry per column name, not per row).
-    """
-    if names is None:
-        keys = (
-            landed.select(F.explode(F.map_keys("fields")).alias("k")).distinct().collect()
-        )
-        names = sorted(r["k"] for r in keys if r["k"] not in LINEAGE_COLS)
-    cols = [F.col("fields")[n].alias(n) for n in names]
-    cols += [
-        F.col("fields")["_dataset"].alias("_dataset"),
-        F.col("fields")["_source_file"].alias("_source_file"),
-        F.col("fields")["_ingest_ts"].try_cast("bigint").alias("_ingest_ts"),
-    ]
-    return landed.select(*cols)
+    return landed.select(*raw_row(lake_fields(F.col("fields"), spec), spec))

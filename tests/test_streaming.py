@@ -22,7 +22,7 @@ def test_ingest_lands_every_decodable_message_once(spark, sf001):
         spec = ref.SPECS.get(m["topic"])
         fields = ref.decode(m["value"]) if spec else None
         if fields is not None:
-            want[(spec.name, m["partition"], m["offset"])] = ref.lake_names(fields, spec)
+            want[(spec.name, m["partition"], m["offset"])] = fields
     got = {(r.dataset, r.partition, r.offset): dict(r.fields) for r in streams.ingest_flow_stream(spark, sf001).collect()}
     assert got == want
 
@@ -98,3 +98,38 @@ def test_messages_decode_edge_cases(spark):
     assert [g[0] for g in got[1:]] == [False, False, False, False]
     reasons = [r[0] for r in df.select(msg.reject_reason()).collect()]
     assert reasons == ["malformed"] * 4 + ["null"]
+
+
+def test_landed_folder_reads_as_raw_table(spark, sf001, workdir):
+    from flowlake.sources.tables import read_lake
+    from flowlake.specs import CIC
+
+    lake = {s.name: f"{workdir}/lake/{s.name}" for s in DEFAULT_SPECS}
+    run_ingest(spark, streams.message_source(sf001), DEFAULT_SPECS, lake, f"{workdir}/ckpt", f"{workdir}/q")
+    cic = read_lake(spark, lake["cic"])
+    assert cic.columns == list(CIC.columns) + ["_dataset", "_source_file", "_ingest_ts"]
+    want = []
+    for m in messages(sf001):
+        fields = ref.decode(m["value"]) if m["topic"] == CIC.topic else None
+        if fields is not None:
+            f = ref.lake_names(fields, CIC)
+            ts = f.get("_ingest_ts")
+            want.append(tuple(f.get(c) for c in CIC.columns) + (f.get("_dataset"), f.get("_source_file"),
+                                                                  int(ts) if ts is not None and ts.isdigit() else None))
+    assert sorted(map(tuple, cic.collect()), key=str) == sorted(want, key=str)
+
+
+def test_replay_round_trip(spark, sf001):
+    import json
+
+    from flowlake.plans import lake as lake_jobs
+
+    out = lake_jobs.replay_lake_to_topic(spark, sf001).collect()
+    rows = pq.read_table(f"{sf001}/unsw_flows.parquet").to_pylist() + pq.read_table(f"{sf001}/cic_flows.parquet").to_pylist()
+    assert len(out) == len(rows)
+    got = sorted((m.topic, json.dumps(json.loads(m.value), sort_keys=True)) for m in out)
+    want = sorted((f"{r['_dataset']}-raw", json.dumps(r, sort_keys=True)) for r in rows)
+    assert got == want
+    keys = {}
+    for m in out:
+        assert keys.setdefault(m.value, m.key) == m.key

@@ -9,9 +9,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowlake.operators.balance import hash_copies, oversample, repeat_rows
+from flowlake.operators.balance import oversample
 from flowlake.operators.cleaning import clean
 from flowlake.operators.dedup import earliest_copies
 from flowlake.operators.features import add_features, assemble_features, features_array, unify

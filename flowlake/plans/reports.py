@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlake.operators import reports
 from flowlake.operators.balance import bounded_sample as take_rows

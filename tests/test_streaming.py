@@ -2,7 +2,6 @@
 neither repeat nor lose messages."""
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from flowlake.plans import streams
 from flowlake.sources.transport import ParquetTopics

@@ -84,15 +84,21 @@ _CLASSES = ("null", "blank", "nan", "infinite", "number", "other")
 
 
 def measure_quality(df: DataFrame, dataset: str, cols: Sequence[str]) -> DataFrame:
-    """Per raw measure column: counts of each value class and of negative numbers."""
+    """Per raw measure column: counts of each value class and of negative numbers.
+
+    Each value is classified once in a projection; the aggregate then only counts labels.
+    """
+    classed = df.select(
+        *[value_class(c).alias(f"k{i}") for i, c in enumerate(cols)],
+        *[F.trim(F.col(c)).try_cast("double").alias(f"v{i}") for i, c in enumerate(cols)],
+    )
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        cls = value_class(c)
-        for k in _CLASSES:
-            aggs.append(F.count_if(cls == F.lit(k)).alias(f"c{i}_{k}"))
-        neg = (cls == F.lit("number")) & (F.trim(F.col(c)).try_cast("double") < 0)
-        aggs.append(F.count_if(neg).alias(f"c{i}_negative"))
-    wide = df.agg(*aggs)
+    for i in range(len(cols)):
+        k = F.col(f"k{i}")
+        for name in _CLASSES:
+            aggs.append(F.count_if(k == F.lit(name)).alias(f"c{i}_{name}"))
+        aggs.append(F.count_if((k == F.lit("number")) & (F.col(f"v{i}") < 0)).alias(f"c{i}_negative"))
+    wide = classed.agg(*aggs)
     entries = []
     for i, c in enumerate(cols):
         fields = [F.lit(dataset).alias("dataset"), F.lit(c).alias("column_name"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.operators.cleaning import clean
+from flowlake.operators.dedup import payload_columns, spread_by
 from flowlake.operators.features import add_features, unify
 from flowlake.session import materialize
 from flowlake.sources.tables import read_table
@@ -29,7 +30,9 @@ class FlowTables:
         return read_table(self.spark, self.tables_dir, name)
 
     def raw(self, spec: DatasetSpec) -> DataFrame:
-        return self.table(RAW_TABLES[spec.name])
+        """A raw lake table, spread over the cluster by payload if it arrives in few splits."""
+        df = self.table(RAW_TABLES[spec.name])
+        return spread_by(df, payload_columns(df))
 
     @property
     def unsw(self) -> DataFrame:

@@ -21,30 +21,6 @@ def payload_columns(df: DataFrame, lineage: Sequence[str] = LINEAGE_COLS) -> lis
     return [c for c in df.columns if c not in lineage]
 
 
-def input_partitions(df: DataFrame) -> int | None:
-    """Number of partitions the scan of ``df`` yields (planning only, no job); None if unknown."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
-def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan yields fewer partitions than the cluster
-    can run at once (a small table stored as one file or row group).
-
-    A large input already arrives in many splits and is left alone, keeping map-side partial
-    aggregation before its shuffle. A narrow input would otherwise run every map-side step in
-    one task; partitioned by the payload, the following deduplication or grouping on those
-    columns (or a superset) reuses this partitioning and adds no second shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    n = input_partitions(df)
-    if n is None or n >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def distinct_payloads(df: DataFrame, scope: str = "payload") -> DataFrame:
     """One row per distinct payload (``scope="payload"``) or per distinct row (``"all"``).
 

@@ -182,6 +182,7 @@ def prepare_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
         cic_path=f"{tables_dir.rstrip('/')}/cic_flows.parquet",
         out_path=scratch_path(spark, "training_set"),
         stage_dir=scratch_path(spark, "stages"),
+        reports_dir=scratch_path(spark, "reports"),
     )
     t = result["training_set"]
     return t.select(vector_to_array("features").alias("features"), *TRAINING_COLS[1:])
@@ -197,6 +198,7 @@ def run_prepare_training_set(
     method: str = "poisson",
     seed: int = 42,
     specs: tuple[DatasetSpec, DatasetSpec] = (UNSW, CIC),
+    reports_dir: str | None = None,
 ) -> dict[str, DataFrame]:
     """Whole preparation job (batch entry point).
 
@@ -205,8 +207,9 @@ def run_prepare_training_set(
     3. Add features, union, and materialise the unified table once.
     4. Oversample attacks (``method`` "poisson" or "hash"), pack the feature vector.
     5. Overwrite the training table at ``out_path``, read it back and check count and schema.
-    6. Return the reports: stage counts, class distribution before and after, dataset
-       composition and feature correlation, plus the written training set.
+    6. Report stage counts, class distribution before and after, dataset composition and
+       feature correlation: written under ``reports_dir`` when given (small tables), logged,
+       and returned with the written training set.
     """
     raws = {s.name: read_lake(spark, p, spec=s) for s, p in zip(specs, (unsw_path, cic_path))}
     keep_key = method == "hash"
@@ -236,6 +239,12 @@ def run_prepare_training_set(
         "training_set": written,
     }
     log.info("training table %s: %d rows", out_path, n_written)
+    if reports_dir:
+        for name in ("stage_counts", "class_distribution", "class_distribution_balanced",
+                     "dataset_composition", "feature_correlation"):
+            out[name] = write_stage(out[name].coalesce(1), f"{reports_dir}/{name}")
+        for r in out["stage_counts"].collect():
+            log.info("%s: %d rows", r["stage"], r["n_rows"])
     return out
 
 

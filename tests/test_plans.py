@@ -35,6 +35,12 @@ def test_top_talkers_limits_before_the_shuffle(spark, tiny):
 def test_cleaning_has_one_dedup_shuffle_per_dataset(spark, tiny):
     df = reports.attack_summary(spark, tiny)
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     # one payload dedup exchange per dataset plus the summary's own exchange
-    assert plan.count("Exchange hashpartitioning") <= 3 or "AdaptiveSparkPlan" in plan
+    assert final.count("Exchange hashpartitioning") == 3
+    # every exchange is fed by a partial aggregate, so copies combine before the shuffle
+    lines = final.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            below = lines[i + 1]
+            assert "HashAggregate" in below and ("partial_" in below or "functions=[]" in below)

@@ -61,7 +61,7 @@ def stream_score_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = specs_from_table(t.table("dataset_specs"))
     work = scratch_path(spark, "stream_scores")
     train_classifier(unified_materialized(t, keep_key=True), f"{work}/model")
-    stream = message_source(tables_dir).read_stream(spark, [s.topic for s in specs])
+    stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
     path = score_stream(spark, stream, specs, f"{work}/model", f"{work}/scores", f"{work}/checkpoint")
     return spark.read.parquet(path).select("topic", "partition", "offset", "attack_score", "predicted")
 

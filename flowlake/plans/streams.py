@@ -21,8 +21,19 @@ from flowlake.streaming.sinks import BatchLog, SnapshotTable, UpsertLog, run_str
 from flowlake.sources import messages as msg
 
 
-def message_source(tables_dir: str) -> ParquetTopics:
-    """The recorded topics of a tables folder, as a topic transport."""
+def message_source(tables_dir: str, spark: SparkSession | None = None) -> ParquetTopics:
+    """The recorded topics of a tables folder, as a topic transport.
+
+    The table may be a single Parquet file (picked out of the folder by name) or a folder of
+    part files (read as the topic folder itself).
+    """
+    path = f"{tables_dir.rstrip('/')}/flow_messages.parquet"
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hp) and fs.getFileStatus(hp).isDirectory():
+            return ParquetTopics(path)
     return ParquetTopics(tables_dir, glob="flow_messages.parquet")
 
 
@@ -36,7 +47,7 @@ def ingest_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "ingest")
     lake_paths = {s.name: f"{work}/lake/{s.name}" for s in specs}
     run_ingest(
-        spark, message_source(tables_dir), specs, lake_paths, f"{work}/checkpoints",
+        spark, message_source(tables_dir, spark), specs, lake_paths, f"{work}/checkpoints",
         f"{work}/quarantine", profile_path=f"{work}/null_profile",
     )
     return read_landed(spark, lake_paths)
@@ -47,7 +58,7 @@ def landed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = _specs(spark, tables_dir)
     work = scratch_path(spark, "landed_totals")
     table = SnapshotTable(f"{work}/totals", "topic string, n_landed bigint, n_rejected bigint")
-    stream = message_source(tables_dir).read_stream(spark, [s.topic for s in specs])
+    stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
     run_stream(
         flows.topic_totals(stream, specs).writeStream.outputMode("complete")
         .foreachBatch(table.write_batch).option("checkpointLocation", f"{work}/checkpoint")
@@ -60,7 +71,7 @@ def stream_dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = _specs(spark, tables_dir)
     work = scratch_path(spark, "dedup_redelivered")
     log = UpsertLog(f"{work}/messages", ["topic", "key", "value"])
-    stream = message_source(tables_dir).read_stream(spark, [s.topic for s in specs])
+    stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
     run_stream(
         flows.redelivery_counts(stream, specs).writeStream.outputMode("update")
         .foreachBatch(log.write_batch).option("checkpointLocation", f"{work}/checkpoint")
@@ -73,7 +84,7 @@ def stream_dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _unified_stream_to(spark: SparkSession, tables_dir: str, work: str) -> str:
     specs = _specs(spark, tables_dir)
-    stream = message_source(tables_dir).read_stream(spark, [s.topic for s in specs])
+    stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
     path = f"{work}/flows"
     run_stream(
         flows.cleaned_stream(stream, specs).writeStream.format("parquet").outputMode("append")
@@ -117,7 +128,7 @@ def stream_attack_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = SnapshotTable(
         f"{work}/windows", "topic string, window_start timestamp, n_messages bigint, n_attack bigint"
     )
-    stream = message_source(tables_dir).read_stream(spark, [s.topic for s in specs])
+    stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
     run_stream(
         flows.attack_windows(stream, specs).writeStream.outputMode("complete")
         .foreachBatch(table.write_batch).option("checkpointLocation", f"{work}/checkpoint")
@@ -130,7 +141,7 @@ def stream_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = _specs(spark, tables_dir)
     work = scratch_path(spark, "null_profile")
     log = BatchLog(f"{work}/profile")
-    stream = message_source(tables_dir).read_stream(spark, [s.topic for s in specs])
+    stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
     run_stream(
         stream.writeStream.foreachBatch(lambda b, i: log.write_batch(batch_null_profile(msg.decode(b)), i))
         .option("checkpointLocation", f"{work}/checkpoint")

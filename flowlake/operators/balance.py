@@ -27,11 +27,17 @@ def hash_copies(
     fraction: float = 1.5,
     seed: int = 42,
     label: str = "binary_label",
+    bucket: str | None = None,
 ) -> Column:
-    """Copies of each row under the hash rule (1 for normal rows)."""
+    """Copies of each row under the hash rule (1 for normal rows).
+
+    ``bucket`` names a column already holding the row's md5 bucket for ``seed`` (see
+    ``features.key_buckets``), so the long flow key need not be kept.
+    """
     whole = int(math.floor(fraction))
     threshold = int(round((fraction - whole) * _BUCKETS))
-    extra = (hash_bucket(seed, key) < F.lit(threshold)).cast("int")
+    b = F.col(bucket) if bucket is not None else hash_bucket(seed, key)
+    extra = (b < F.lit(threshold)).cast("int")
     return F.when(F.col(label) == 1, F.lit(whole) + extra).otherwise(F.lit(1))
 
 
@@ -54,10 +60,11 @@ def oversample(
     seed: int = 42,
     key: str = "flow_key",
     label: str = "binary_label",
+    bucket: str | None = None,
 ) -> DataFrame:
     """Rebalance ``df``: normal rows once, attack rows resampled at ``fraction``."""
     if method == "hash":
-        return repeat_rows(df, hash_copies(key, fraction, seed, label))
+        return repeat_rows(df, hash_copies(key, fraction, seed, label, bucket))
     if method == "poisson":
         normal = df.where(F.col(label) != 1)
         attack = df.where(F.col(label) == 1).sample(withReplacement=True, fraction=fraction, seed=seed)

@@ -42,6 +42,17 @@ def unify(frames: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     return out
 
 
+def key_buckets(df: DataFrame, seeds, key: str = "flow_key") -> DataFrame:
+    """Replace the flow key by its md5 bucket for each seed (``bucket_<seed>``).
+
+    Seeded sampling and splits only need these integers, so a table kept for reuse stores two
+    longs per row instead of the whole raw payload text.
+    """
+    from flowlake.functions import hash_bucket
+
+    return df.withColumns({f"bucket_{s}": hash_bucket(s, key) for s in seeds}).drop(key)
+
+
 def features_array(df: DataFrame, cols: Sequence[str] = FEATURE_COLS) -> DataFrame:
     """Nine features packed into ``features array<double>``, in vector order."""
     rest = [c for c in df.columns if c not in cols]

@@ -20,9 +20,13 @@ SPLIT_SEED = 7
 TEST_BUCKETS = 5
 
 
-def is_test_row(key: str | Column = "flow_key", seed: int = SPLIT_SEED, buckets: int = TEST_BUCKETS) -> Column:
-    """Holdout membership from the flow key's md5 bucket: stable across runs and partitionings."""
-    return F.pmod(hash_bucket(seed, key), F.lit(buckets)) == 0
+def is_test_row(
+    key: str | Column = "flow_key", seed: int = SPLIT_SEED, buckets: int = TEST_BUCKETS, bucket: str | None = None
+) -> Column:
+    """Holdout membership from the flow key's md5 bucket: stable across runs and partitionings.
+    ``bucket`` names a column already holding that bucket."""
+    b = F.col(bucket) if bucket is not None else hash_bucket(seed, key)
+    return F.pmod(b, F.lit(buckets)) == 0
 
 
 def signed_log(c: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.operators.cleaning import clean
-from flowlake.operators.features import add_features, unify
+from flowlake.operators.features import add_features, key_buckets, unify
 from flowlake.session import materialize
 from flowlake.sources.tables import read_table
 from flowlake.specs import CIC, UNSW, DatasetSpec
@@ -44,15 +44,21 @@ def cleaned(tables: FlowTables, spec: DatasetSpec, keep_key: bool = False) -> Da
     return clean(tables.raw(spec), spec, keep_key=keep_key)
 
 
-def unified(tables: FlowTables, keep_key: bool = False) -> DataFrame:
-    """Both datasets cleaned, given features and unioned (lazy)."""
-    frames = [add_features(cleaned(tables, s, keep_key)) for s in (UNSW, CIC)]
-    return unify(frames, keep=("flow_key",) if keep_key else ())
+def unified(tables: FlowTables, keep_key: bool = False, seeds=()) -> DataFrame:
+    """Both datasets cleaned, given features and unioned (lazy).
 
+    ``keep_key`` keeps each row's ``flow_key``; ``seeds`` replaces it by the md5 bucket of each
+    seed (``bucket_<seed>``), which is all seeded sampling and splitting need.
+    """
+    with_key = keep_key or bool(seeds)
+    frames = [add_features(cleaned(tables, s, with_key)) for s in (UNSW, CIC)]
+    u = unify(frames, keep=("flow_key",) if with_key else ())
+    return key_buckets(u, seeds) if seeds else u
 
-def unified_materialized(tables: FlowTables, keep_key: bool = False) -> DataFrame:
+
+def unified_materialized(tables: FlowTables, seeds=()) -> DataFrame:
     """The unified table, written once under the checkpoint folder for reuse by later steps."""
-    return materialize(unified(tables, keep_key), "unified_flows")
+    return materialize(unified(tables, seeds=seeds), "unified_flows")
 
 
 # ---- SQL fragments (DuckDB dialect) ---------------------------------------------------------

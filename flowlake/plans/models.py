@@ -18,11 +18,11 @@ from flowlake.streaming.sinks import run_stream
 def train_classifier(u: DataFrame, model_path: str) -> dict:
     """Train the binary classifier on hash-rebalanced training rows; evaluate on held-out rows.
 
-    ``u`` is the unified table with ``flow_key``. Returns the counts, the AUC and the model,
-    which is saved at ``model_path`` for scoring jobs.
+    ``u`` is the unified table with the md5 buckets of seeds 42 (oversampling) and 7 (holdout).
+    Returns the counts, the AUC and the model, which is saved at ``model_path`` for scoring jobs.
     """
-    split = u.withColumn("_test", ml.is_test_row("flow_key"))
-    train = repeat_rows(split.where(~F.col("_test")), hash_copies("flow_key", 1.5, 42))
+    split = u.withColumn("_test", ml.is_test_row(bucket=f"bucket_{ml.SPLIT_SEED}"))
+    train = repeat_rows(split.where(~F.col("_test")), hash_copies(fraction=1.5, seed=42, bucket="bucket_42"))
     train = materialize(train.select(*ml.FEATURE_COLS, "binary_label"), "classifier_train")
     test = split.where("_test")
     model = ml.classifier_pipeline().fit(train)
@@ -34,7 +34,7 @@ def train_classifier(u: DataFrame, model_path: str) -> dict:
 
 def train_attack_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the intrusion classifier on the rebalanced features and measure it on held-out flows."""
-    u = unified_materialized(FlowTables(spark, tables_dir), keep_key=True)
+    u = unified_materialized(FlowTables(spark, tables_dir), seeds=(42, ml.SPLIT_SEED))
     r = train_classifier(u, scratch_path(spark, "attack_classifier"))
     return spark.createDataFrame([(r["n_train"], r["n_test"], r["auc"])], "n_train bigint, n_test bigint, auc double")
 
@@ -60,7 +60,7 @@ def stream_score_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FlowTables(spark, tables_dir)
     specs = specs_from_table(t.table("dataset_specs"))
     work = scratch_path(spark, "stream_scores")
-    train_classifier(unified_materialized(t, keep_key=True), f"{work}/model")
+    train_classifier(unified_materialized(t, seeds=(42, ml.SPLIT_SEED)), f"{work}/model")
     stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
     path = score_stream(spark, stream, specs, f"{work}/model", f"{work}/scores", f"{work}/checkpoint")
     return spark.read.parquet(path).select("topic", "partition", "offset", "attack_score", "predicted")
@@ -69,10 +69,10 @@ def stream_score_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attack_family_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a family classifier on the nine features; per-family recall and precision on
     held-out flows (rows without a family are left out)."""
-    u = unified_materialized(FlowTables(spark, tables_dir), keep_key=True).where(
+    u = unified_materialized(FlowTables(spark, tables_dir), seeds=(ml.SPLIT_SEED,)).where(
         F.col("attack_family").isNotNull()
     )
-    split = u.withColumn("_test", ml.is_test_row("flow_key"))
+    split = u.withColumn("_test", ml.is_test_row(bucket=f"bucket_{ml.SPLIT_SEED}"))
     pipeline, index_to_string = ml.family_pipeline()
     model = pipeline.fit(split.where(~F.col("_test")))
     model.write().overwrite().save(scratch_path(spark, "family_classifier"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlake.operators.balance import oversample
 from flowlake.operators.cleaning import clean
 from flowlake.operators.dedup import earliest_copies
-from flowlake.operators.features import add_features, assemble_features, features_array, unify
+from flowlake.operators.features import add_features, assemble_features, features_array, key_buckets, unify
 from flowlake.operators import reports
 from flowlake.plans.common import (
     UNIFIED_CTE,
@@ -110,8 +110,9 @@ FEATURE_VECTORS_SQL = (
 
 
 def hash_balanced(u: DataFrame, seed: int = 42, fraction: float = 1.5) -> DataFrame:
-    """Unified rows (with ``flow_key``) oversampled by the deterministic hash rule."""
-    return oversample(u, fraction=fraction, method="hash", seed=seed).drop("flow_key")
+    """Unified rows (with ``bucket_<seed>``) oversampled by the deterministic hash rule."""
+    bucket = f"bucket_{seed}"
+    return oversample(u, fraction=fraction, method="hash", seed=seed, bucket=bucket).drop(bucket)
 
 
 def training_table(balanced: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def verify_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _written_hash_training_set(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    u = unified_materialized(FlowTables(spark, tables_dir), keep_key=True)
+    u = unified_materialized(FlowTables(spark, tables_dir), seeds=(42,))
     path = scratch_path(spark, "training_set_hash")
     written = write_training_set(training_table(hash_balanced(u)), path)
     return written, path
@@ -212,16 +213,19 @@ def run_prepare_training_set(
        and returned with the written training set.
     """
     raws = {s.name: read_lake(spark, p, spec=s) for s, p in zip(specs, (unsw_path, cic_path))}
-    keep_key = method == "hash"
+    keyed = method == "hash"
+    bucket = f"bucket_{seed}"
     stages = []
     for s in specs:
-        snap = write_stage(clean(raws[s.name], s, keep_key=keep_key), f"{stage_dir}/clean_{s.name}")
+        cleaned_rows = clean(raws[s.name], s, keep_key=keyed)
+        if keyed:
+            cleaned_rows = key_buckets(cleaned_rows, (seed,))
+        snap = write_stage(cleaned_rows, f"{stage_dir}/clean_{s.name}")
         stages.append(add_features(snap))
-    u = materialize(unify(stages, keep=("flow_key",) if keep_key else ()), "unified_flows",
-                    path=f"{stage_dir}/unified")
-    balanced = oversample(u, fraction=fraction, method=method, seed=seed)
-    if keep_key:
-        balanced = balanced.drop("flow_key")
+    u = materialize(unify(stages, keep=(bucket,) if keyed else ()), "unified_flows", path=f"{stage_dir}/unified")
+    balanced = oversample(u, fraction=fraction, method=method, seed=seed, bucket=bucket if keyed else None)
+    if keyed:
+        balanced = balanced.drop(bucket)
     written = write_training_set(training_table(balanced), out_path)
     check = verify_output(spark, out_path)
     n_written = check.first()["n_rows"]

@@ -73,8 +73,8 @@ FROM unified GROUP BY source_dataset, attack_family, binary_label"""
 
 def family_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows per source, family and class before and after hash oversampling of attacks."""
-    u = unified(FlowTables(spark, tables_dir), keep_key=True)
-    return reports.family_balance(u, hash_copies("flow_key", 1.5, 42))
+    u = unified(FlowTables(spark, tables_dir), seeds=(42,))
+    return reports.family_balance(u, hash_copies(fraction=1.5, seed=42, bucket="bucket_42"))
 
 
 FAMILY_BALANCE_REPORT_SQL = (
@@ -87,8 +87,8 @@ FROM unified GROUP BY source_dataset, attack_family, binary_label"""
 
 
 def _hash_balanced_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    u = unified(FlowTables(spark, tables_dir), keep_key=True)
-    return repeat_rows(u, hash_copies("flow_key", 1.5, 42)).drop("flow_key")
+    u = unified(FlowTables(spark, tables_dir), seeds=(42,))
+    return repeat_rows(u, hash_copies(fraction=1.5, seed=42, bucket="bucket_42")).drop("bucket_42")
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +96,8 @@ def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each unified row is weighted by its number of copies in the training table.
     """
-    u = materialize(unified(FlowTables(spark, tables_dir), keep_key=True), "unified_keyed")
-    return reports.feature_correlation(u, weight=hash_copies("flow_key", 1.5, 42))
+    u = materialize(unified(FlowTables(spark, tables_dir), seeds=(42,)), "unified_flows")
+    return reports.feature_correlation(u, weight=hash_copies(fraction=1.5, seed=42, bucket="bucket_42"))
 
 
 def _corr_sql() -> str:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.functions import binary_label
-from flowlake.operators import reports
 from flowlake.operators.cleaning import label_columns, measure_columns
 from flowlake.operators.features import add_features, unify
 from flowlake.sources import messages as msg
@@ -36,10 +35,11 @@ def landable(stream: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     return msg.decode(stream.where(F.col("topic").isin(topics))).where("landable")
 
 
-def raw_rows(decoded: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """One dataset's messages as raw lake rows (missing members read as NULL)."""
+def raw_rows(decoded: DataFrame, spec: DatasetSpec, keep=()) -> DataFrame:
+    """One dataset's messages as raw lake rows (missing members read as NULL), with the
+    envelope columns named in ``keep`` in front."""
     mine = decoded.where(F.col("topic") == F.lit(spec.topic))
-    return mine.select(*msg.raw_row(msg.lake_fields(F.col("fields"), spec), spec))
+    return mine.select(*keep, *msg.raw_row(msg.lake_fields(F.col("fields"), spec), spec))
 
 
 def cleaned_stream(stream: DataFrame, specs: Sequence[DatasetSpec], dedup: bool = True, keep=()) -> DataFrame:
@@ -52,10 +52,8 @@ def cleaned_stream(stream: DataFrame, specs: Sequence[DatasetSpec], dedup: bool
         d = d.withColumn("_digest", payload_digest(F.col("fields"))).dropDuplicates(["topic", "_digest"])
     parts = []
     for s in specs:
-        mine = d.where(F.col("topic") == F.lit(s.topic))
-        rows = mine.select(*keep, *msg.raw_row(msg.lake_fields(F.col("fields"), s), s))
-        clean = rows.select(*keep, *measure_columns(s), *label_columns(s))
-        parts.append(add_features(clean))
+        rows = raw_rows(d, s, keep)
+        parts.append(add_features(rows.select(*keep, *measure_columns(s), *label_columns(s))))
     return unify(parts, keep=keep)
 
 
@@ -113,7 +111,3 @@ def redelivery_counts(stream: DataFrame, specs: Sequence[DatasetSpec]) -> DataFr
             "n_copies",
         )
     )
-
-
-def summary(flows: DataFrame) -> DataFrame:
-    return reports.attack_summary(flows)

@@ -72,6 +72,11 @@ def oversample(
     raise ValueError(f"unknown oversampling method {method!r}")
 
 
+def rebalance(df: DataFrame, fraction: float = 1.5, **sampling) -> DataFrame:
+    """Normal rows once, attack rows replaced by their oversampled copies (see ``oversample``)."""
+    return oversample(df, fraction=fraction, **sampling)
+
+
 def split_by_class(df: DataFrame, label: str = "binary_label") -> tuple[DataFrame, DataFrame]:
     """(normal rows, attack rows)."""
     return df.where(F.col(label) == 0), df.where(F.col(label) == 1)

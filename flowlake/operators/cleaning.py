@@ -62,3 +62,31 @@ def clean(raw: DataFrame, spec: DatasetSpec, keep_key: bool = False) -> DataFram
     """
     rows = distinct_payloads(raw)
     return canonical_rows(rows, spec, payload_columns(raw) if keep_key else None)
+
+
+# ---- individual cleaning steps (``clean`` composes the same rules in one projection) ----------
+
+def deduplicate(df: DataFrame, scope: str = "payload") -> DataFrame:
+    """Drop repeated rows: equal payloads (lineage ignored) or, with ``scope="all"``, equal rows."""
+    return distinct_payloads(df, scope)
+
+
+def cast_numeric(df: DataFrame, cols) -> DataFrame:
+    """Read the raw measure columns ``cols`` as finite doubles: unreadable text, NULL, NaN and
+    infinities become 0 (cast, non-finite to NULL and zero fill in one expression)."""
+    return df.withColumns({c: num(c) for c in cols})
+
+
+def trim_label(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Trim the spaces around the raw label."""
+    return df.withColumn(spec.label_col, F.trim(F.col(spec.label_col)))
+
+
+def map_columns(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add the five canonical measures (durations in seconds) next to the raw columns."""
+    return df.select("*", *measure_columns(spec))
+
+
+def tag_source(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add the constant ``source_dataset`` tag of the dataset."""
+    return df.withColumn("source_dataset", F.lit(spec.source_dataset))

@@ -112,6 +112,24 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "path string, length bigint, modification_time timestamp")
 
 
+def reconcile_counts(counts: DataFrame, expected: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Landed rows against the rows expected per dataset: ``dataset, expected, actual, ok``.
+
+    ``counts`` has ``dataset, actual_rows`` and ``expected`` has ``dataset, expected_rows`` (one
+    row per dataset each). A dataset with nothing landed counts 0; ``ok`` holds when the actual
+    count is within ``tolerance`` of the expected one.
+    """
+    return (
+        expected.join(counts, "dataset", "left")
+        .select(
+            "dataset",
+            F.col("expected_rows").cast("bigint").alias("expected"),
+            F.coalesce("actual_rows", F.lit(0)).cast("bigint").alias("actual"),
+        )
+        .withColumn("ok", F.abs(F.col("actual") - F.col("expected")) <= F.lit(tolerance) * F.col("expected"))
+    )
+
+
 def lake_inventory(listing: DataFrame, folders: DataFrame) -> DataFrame:
     """Data files and bytes per lake folder from a file listing (``path, length``).
 

@@ -202,3 +202,26 @@ def test_ordinal_within_splits_a_hot_group(spark):
     for g, pairs in by.items():
         pairs.sort()
         assert [o for _, o in pairs] == list(range(len(pairs)))
+
+
+def test_individual_steps_agree_with_clean(spark):
+    from flowlake.operators.cleaning import cast_numeric, deduplicate, map_columns, tag_source, trim_label
+
+    raw = unsw_rows(spark, [
+        dict(dur="2", sbytes="100", dbytes="-", Spkts="4", Dpkts="6", Label=" 0 ", attack_cat="", _dataset="unsw", _source_file="a", _ingest_ts=1),
+        dict(dur="2", sbytes="100", dbytes="-", Spkts="4", Dpkts="6", Label=" 0 ", attack_cat="", _dataset="unsw", _source_file="b", _ingest_ts=2),
+    ])
+    steps = tag_source(map_columns(trim_label(deduplicate(raw), UNSW), UNSW), UNSW)
+    assert steps.count() == 1
+    r = steps.first()
+    assert (r.Label, r.flow_duration, r.bwd_bytes, r.source_dataset) == ("0", 2.0, 0.0, "UNSW")
+    assert cast_numeric(raw, ["dbytes", "sbytes"]).select("dbytes", "sbytes").first() == (0.0, 100.0)
+
+
+def test_reconcile_counts_missing_dataset(spark):
+    from flowlake.sources.lake import reconcile_counts
+
+    expected = spark.createDataFrame([("unsw", 100), ("cic", 50)], "dataset string, expected_rows bigint")
+    counts = spark.createDataFrame([("unsw", 104)], "dataset string, actual_rows bigint")
+    got = {r.dataset: (r.expected, r.actual, r.ok) for r in reconcile_counts(counts, expected).collect()}
+    assert got == {"unsw": (100, 104, True), "cic": (50, 0, False)}

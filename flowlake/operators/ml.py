@@ -65,7 +65,7 @@ def area_under_roc(scored: DataFrame, score: str = "attack_score", label: str =
     return float(ev.evaluate(scored.select(F.col(score).cast("double"), F.col(label).cast("double"))))
 
 
-def family_pipeline(seed: int = 42, num_trees: int = 60, max_depth: int = 10):
+def family_pipeline(seed: int = 42, num_trees: int = 30, max_depth: int = 8):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -74,7 +74,7 @@ def family_pipeline(seed: int = 42, num_trees: int = 60, max_depth: int = 10):
     assembler = VectorAssembler(inputCols=list(FEATURE_COLS), outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="family_index", numTrees=num_trees, maxDepth=max_depth, seed=seed,
-        maxBins=64,
+        maxBins=32, subsamplingRate=0.5,
     )
     return Pipeline(stages=[indexer, assembler, forest]), IndexToString
 

@@ -75,28 +75,34 @@ def family_balance(df: DataFrame, copies: F.Column) -> DataFrame:
     return agg.withColumn("pct_after", F.lit(100.0) * F.col("n_after") / total)
 
 
-def feature_correlation(
-    df: DataFrame, cols: Sequence[str] = FEATURE_COLS, weight: str | F.Column | None = None
-) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``cols``: ``feature_a, feature_b, corr``.
+def _weight(weight) -> F.Column:
+    if weight is None:
+        return F.lit(1.0)
+    return (F.col(weight) if isinstance(weight, str) else weight).cast("double")
+
+
+def moment_exprs(cols: Sequence[str] = FEATURE_COLS, weight: str | F.Column | None = None) -> list[F.Column]:
+    """First-pass aggregates of the correlation: weighted count and sums, each column's min and
+    max. They can run as a separate aggregate or as ``observe`` metrics of a write."""
+    w = _weight(weight)
+    return [
+        F.sum(w).alias("m_n"),
+        *[F.sum(w * F.col(c)).alias(f"m_s{i}") for i, c in enumerate(cols)],
+        *[F.min(c).alias(f"m_lo{i}") for i, c in enumerate(cols)],
+        *[F.max(c).alias(f"m_hi{i}") for i, c in enumerate(cols)],
+    ]
 
-    Two passes of plain sums (the stable two-pass form of the co-moments): the first gives the
-    weighted means and each column's min and max, the second the centred co-moments of every
-    unordered pair. ``weight`` counts a row that many times (a repeated row of an oversampled
-    table) without materialising the copies. A constant column (min equal to max) gives NULL;
-    the diagonal is exactly 1 otherwise.
-    """
+
+def correlation_from_moments(
+    df: DataFrame, first, cols: Sequence[str] = FEATURE_COLS, weight: str | F.Column | None = None
+) -> DataFrame:
+    """Second pass of the correlation, given the first-pass results ``first`` (a row or dict of
+    :func:`moment_exprs`): centred co-moments of every unordered pair in one aggregate."""
     cols = list(cols)
-    w = F.lit(1.0) if weight is None else (F.col(weight) if isinstance(weight, str) else weight).cast("double")
-    first = df.agg(
-        F.sum(w).alias("n"),
-        *[F.sum(w * F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)],
-        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)],
-    ).first()
-    n = first["n"] or 0.0
-    means = [(first[f"s{i}"] / n) if n else 0.0 for i in range(len(cols))]
-    constant = [first[f"lo{i}"] is None or first[f"lo{i}"] == first[f"hi{i}"] for i in range(len(cols))]
+    w = _weight(weight)
+    n = first["m_n"] or 0.0
+    means = [(first[f"m_s{i}"] / n) if n else 0.0 for i in range(len(cols))]
+    constant = [first[f"m_lo{i}"] is None or first[f"m_lo{i}"] == first[f"m_hi{i}"] for i in range(len(cols))]
     centred = [F.col(c) - F.lit(means[i]) for i, c in enumerate(cols)]
     sums = []
     for i in range(len(cols)):
@@ -119,6 +125,21 @@ def feature_correlation(
     return moments.select(F.inline(F.array(*entries)))
 
 
+def feature_correlation(
+    df: DataFrame, cols: Sequence[str] = FEATURE_COLS, weight: str | F.Column | None = None
+) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``cols``: ``feature_a, feature_b, corr``.
+
+    Two passes of plain sums (the stable two-pass form of the co-moments): the first gives the
+    weighted means and each column's min and max, the second the centred co-moments of every
+    unordered pair. ``weight`` counts a row that many times (a repeated row of an oversampled
+    table) without materialising the copies. A constant column (min equal to max) gives NULL;
+    the diagonal is exactly 1 otherwise.
+    """
+    first = df.agg(*moment_exprs(cols, weight)).first()
+    return correlation_from_moments(df, first, cols, weight)
+
+
 def feature_quantiles(
     df: DataFrame,
     cols: Sequence[str] = FEATURE_COLS,

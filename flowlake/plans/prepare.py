@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlake.operators.balance import oversample
 from flowlake.operators.cleaning import clean
@@ -211,44 +212,73 @@ def run_prepare_training_set(
     6. Report stage counts, class distribution before and after, dataset composition and
        feature correlation: written under ``reports_dir`` when given (small tables), logged,
        and returned with the written training set.
+
+    The counts behind the reports are ``observe`` metrics of the writes in steps 2-5, so they
+    cost no extra pass over the data; the correlation's first pass rides on the training write
+    and only its second pass reads the training table again.
     """
+    from pyspark.sql import Observation
+
     raws = {s.name: read_lake(spark, p, spec=s) for s, p in zip(specs, (unsw_path, cic_path))}
     keyed = method == "hash"
     bucket = f"bucket_{seed}"
-    stages = []
+    stages, raw_obs = [], {}
     for s in specs:
-        cleaned_rows = clean(raws[s.name], s, keep_key=keyed)
+        raw_obs[s.name] = Observation(f"raw_{s.name}")
+        observed = raws[s.name].observe(raw_obs[s.name], F.count(F.lit(1)).alias("n_rows"))
+        cleaned_rows = clean(observed, s, keep_key=keyed)
         if keyed:
             cleaned_rows = key_buckets(cleaned_rows, (seed,))
         snap = write_stage(cleaned_rows, f"{stage_dir}/clean_{s.name}")
         stages.append(add_features(snap))
-    u = materialize(unify(stages, keep=(bucket,) if keyed else ()), "unified_flows", path=f"{stage_dir}/unified")
+    unified_obs = Observation("unified")
+    class_counts = [F.count_if(F.col("binary_label") == k).alias(f"class_{k}") for k in (0, 1)]
+    source_counts = [F.count_if(F.col("source_dataset") == s.source_dataset).alias(f"source_{i}")
+                     for i, s in enumerate(specs)]
+    u = materialize(
+        unify(stages, keep=(bucket,) if keyed else ()).observe(
+            unified_obs, F.count(F.lit(1)).alias("n_rows"), *class_counts, *source_counts
+        ),
+        "unified_flows",
+        path=f"{stage_dir}/unified",
+    )
     balanced = oversample(u, fraction=fraction, method=method, seed=seed, bucket=bucket if keyed else None)
     if keyed:
         balanced = balanced.drop(bucket)
+    balanced_obs = Observation("balanced")
+    balanced = balanced.observe(balanced_obs, *class_counts, *reports.moment_exprs(FEATURE_COLS))
     written = write_training_set(training_table(balanced), out_path)
     check = verify_output(spark, out_path)
     n_written = check.first()["n_rows"]
+
+    m_raw = {name: o.get["n_rows"] for name, o in raw_obs.items()}
+    m_u, m_b = unified_obs.get, balanced_obs.get
+    stage_rows = [(f"raw_{s.name}", m_raw[s.name]) for s in specs] + [("unified", m_u["n_rows"])]
+    classes = lambda m: [(k, n, m[f"class_{k}"]) for k, n in ((0, "Normal"), (1, "Attack")) if m[f"class_{k}"]]
+    sources = [(s.source_dataset, m_u[f"source_{i}"]) for i, s in enumerate(specs) if m_u[f"source_{i}"]]
+    composition = spark.createDataFrame(sources, "source_dataset string, n_rows bigint").withColumn(
+        "pct", F.round(F.lit(100.0) * F.col("n_rows") / F.lit(max(m_u["n_rows"], 1)), 1)
+    )
     out = {
-        "stage_counts": reports.stage_counts(
-            [(f"raw_{s.name}", raws[s.name]) for s in specs] + [("unified", u)]
-        ),
-        "class_distribution": reports.class_distribution(u),
-        "class_distribution_balanced": reports.class_distribution(written),
-        "dataset_composition": reports.dataset_composition(u),
-        "feature_correlation": reports.feature_correlation(
-            _unpacked(written)
+        "stage_counts": spark.createDataFrame(stage_rows, "stage string, n_rows bigint"),
+        "class_distribution": spark.createDataFrame(classes(m_u), "binary_label int, label string, n_rows bigint"),
+        "class_distribution_balanced": spark.createDataFrame(
+            classes(m_b), "binary_label int, label string, n_rows bigint"
         ),
+        "dataset_composition": composition,
+        "feature_correlation": reports.correlation_from_moments(_unpacked(written), m_b, FEATURE_COLS),
         "verify": check,
         "training_set": written,
     }
+    if n_written != sum(m_b[f"class_{k}"] for k in (0, 1)):
+        raise RuntimeError(f"training table at {out_path} holds {n_written} rows, expected {m_b}")
+    for stage, n in stage_rows:
+        log.info("%s: %d rows", stage, n)
     log.info("training table %s: %d rows", out_path, n_written)
     if reports_dir:
         for name in ("stage_counts", "class_distribution", "class_distribution_balanced",
                      "dataset_composition", "feature_correlation"):
             out[name] = write_stage(out[name].coalesce(1), f"{reports_dir}/{name}")
-        for r in out["stage_counts"].collect():
-            log.info("%s: %d rows", r["stage"], r["n_rows"])
     return out
 
 

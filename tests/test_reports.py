@@ -102,3 +102,20 @@ def test_validate_counts_missing_dataset_as_zero(spark):
     counts = spark.createDataFrame([("a", 96)], "dataset string, actual_rows bigint")
     got = {r.dataset: tuple(r)[1:] for r in lake.validate_files(files, specs, counts).collect()}
     assert got == {"a": (2, 23, 100, 96, True), "b": (0, 0, 50, 0, False)}
+
+
+def test_preparation_reports_equal_the_separate_jobs(spark, sf001, workdir):
+    from flowlake.plans.prepare import run_prepare_training_set
+    from tests.helpers import rows_of
+
+    out = run_prepare_training_set(
+        spark, f"{sf001}/unsw_flows.parquet", f"{sf001}/cic_flows.parquet", f"{workdir}/training",
+        f"{workdir}/stages", method="hash", reports_dir=f"{workdir}/reports",
+    )
+    assert rows_of(out["stage_counts"].collect()) == rows_of(reports.stage_counts(spark, sf001).collect())
+    assert rows_of(out["class_distribution"].collect()) == rows_of(reports.class_distribution(spark, sf001).collect())
+    assert rows_of(out["dataset_composition"].collect()) == rows_of(reports.dataset_composition(spark, sf001).collect())
+    assert rows_of(out["feature_correlation"].collect()) == rows_of(reports.feature_correlation(spark, sf001).collect())
+    hashed = prepare.training_set_hash(spark, sf001)
+    balanced = {r.binary_label: r.n_rows for r in out["class_distribution_balanced"].collect()}
+    assert balanced == {r[0]: r[1] for r in hashed.groupBy("binary_label").count().collect()}

@@ -44,7 +44,7 @@ def score_stream(spark: SparkSession, stream: DataFrame, specs, model_path: str,
     from pyspark.ml import PipelineModel
 
     model = PipelineModel.load(model_path)
-    rows = flows.cleaned_stream(stream, specs, dedup=False, keep=("topic", "partition", "offset"))
+    rows = flows.cleaned_stream(stream, specs, keep=("topic", "partition", "offset"))
     scored = ml.attack_score(model.transform(rows)).select(
         "topic", "partition", "offset", "attack_score", "predicted", "binary_label"
     )

@@ -83,20 +83,23 @@ def stream_dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _unified_stream_to(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """Run the continuous cleaning into a table of one folder per micro-batch; return its path."""
     specs = _specs(spark, tables_dir)
     stream = message_source(tables_dir, spark).read_stream(spark, [s.topic for s in specs])
-    path = f"{work}/flows"
+    table = BatchLog(f"{work}/flows")
     run_stream(
-        flows.cleaned_stream(stream, specs).writeStream.format("parquet").outputMode("append")
-        .option("path", path).option("checkpointLocation", f"{work}/checkpoint_flows")
+        flows.first_seen_flows(stream, specs).writeStream.outputMode("update")
+        .foreachBatch(lambda batch, i: table.write_batch(flows.new_flows(batch), i))
+        .option("checkpointLocation", f"{work}/checkpoint_flows")
     )
-    return path
+    return table.path
 
 
 def stream_unified_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages cleaned continuously into deduplicated canonical flows with features."""
     work = scratch_path(spark, "stream_flows")
-    return spark.read.parquet(_unified_stream_to(spark, tables_dir, work)).select(*UNIFIED_COLS)
+    path = _unified_stream_to(spark, tables_dir, work)
+    return BatchLog(path).read(spark).select(*UNIFIED_COLS)
 
 
 def stream_attack_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,14 +110,16 @@ def stream_attack_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     work = scratch_path(spark, "stream_summary")
     path = _unified_stream_to(spark, tables_dir, work)
-    schema = spark.read.parquet(path).schema
+    schema = BatchLog(path).read(spark).schema
     table = SnapshotTable(
         f"{work}/summary",
         "source_dataset string, attack_family string, binary_label int, n_flows bigint, "
         "total_bytes bigint, avg_bytes_per_sec double",
     )
     run_stream(
-        reports.attack_summary(spark.readStream.schema(schema).parquet(path))
+        reports.attack_summary(
+            spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        )
         .writeStream.outputMode("complete").foreachBatch(table.write_batch)
         .option("checkpointLocation", f"{work}/checkpoint_summary")
     )

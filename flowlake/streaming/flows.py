@@ -1,10 +1,12 @@
 """Continuous cleaning and reporting over the topic stream.
 
-Messages are decoded once; retries and re-sent payloads are removed with a streaming
-``dropDuplicates`` keyed by topic and a SHA-256 digest of the payload members (without a
-watermark, because a copy may arrive arbitrarily late; the state holds one digest per distinct
-payload, so a RocksDB state store is advisable at scale). Aggregates run in complete mode into
-snapshot tables, per-key updates into upsert logs.
+Messages are decoded once. Retries and re-sent payloads are removed by a streaming aggregate
+keyed by topic and a SHA-256 digest of the payload members: unlike ``dropDuplicates`` it
+combines copies map-side, so a payload repeated many times within a micro-batch does not send
+every copy to one task. There is no watermark, because a copy may arrive arbitrarily late; the
+state holds one small canonical row per distinct payload (a RocksDB state store is advisable
+at scale). Aggregates run in complete mode into snapshot tables, per-key updates into upsert
+logs.
 """
 
 from __future__ import annotations
@@ -42,14 +44,11 @@ def raw_rows(decoded: DataFrame, spec: DatasetSpec, keep=()) -> DataFrame:
     return mine.select(*keep, *msg.raw_row(msg.lake_fields(F.col("fields"), spec), spec))
 
 
-def cleaned_stream(stream: DataFrame, specs: Sequence[DatasetSpec], dedup: bool = True, keep=()) -> DataFrame:
-    """Messages -> canonical flows with features (deduplicated by payload unless ``dedup`` is off).
-
-    ``keep`` names envelope columns (topic, partition, offset) to carry along.
-    """
+def cleaned_stream(stream: DataFrame, specs: Sequence[DatasetSpec], keep=()) -> DataFrame:
+    """Every landable message -> a canonical flow with features (no deduplication; see
+    :func:`first_seen_flows`). ``keep`` names envelope columns (topic, partition, offset) to
+    carry along."""
     d = landable(stream, specs)
-    if dedup:
-        d = d.withColumn("_digest", payload_digest(F.col("fields"))).dropDuplicates(["topic", "_digest"])
     parts = []
     for s in specs:
         rows = raw_rows(d, s, keep)
@@ -57,6 +56,34 @@ def cleaned_stream(stream: DataFrame, specs: Sequence[DatasetSpec], dedup: bool
     return unify(parts, keep=keep)
 
 
+def first_seen_flows(stream: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
+    """Cleaned flows grouped by (topic, payload digest), in update mode.
+
+    Each group carries its canonical row and the micro-batch times it was first and last seen.
+    A group whose ``first_seen`` equals its ``last_seen`` appeared for the first time in the
+    current micro-batch (see :func:`new_flows`). The batch time is stored in the offset log, so a
+    replayed batch sees the same times.
+    """
+    d = landable(stream, specs).withColumn("_digest", payload_digest(F.col("fields")))
+    parts = []
+    keep = ("topic", "_digest")
+    for s in specs:
+        rows = raw_rows(d, s, keep)
+        parts.append(add_features(rows.select(*keep, *measure_columns(s), *label_columns(s))))
+    flows = unify(parts, keep=keep).withColumn("_seen", F.current_timestamp())
+    canonical = [c for c in flows.columns if c not in ("topic", "_digest", "_seen")]
+    return flows.groupBy("topic", "_digest").agg(
+        F.min("_seen").alias("first_seen"),
+        F.max("_seen").alias("last_seen"),
+        F.min(F.struct(*canonical)).alias("row"),
+    )
+
+
+def new_flows(updated: DataFrame) -> DataFrame:
+    """The rows of one micro-batch's updated groups that were seen for the first time."""
+    return updated.where(F.col("first_seen") == F.col("last_seen")).select("row.*")
+
+
 def message_labels(stream: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     """Landable messages with ``binary_label`` by their dataset's rule applied to the members."""
     d = landable(stream, specs)

@@ -16,7 +16,7 @@ def test_stream_scores_auc(spark, sf001):
     scores = models.stream_score_flows(spark, sf001)
     specs = specs_from_table(FlowTables(spark, sf001).table("dataset_specs"))
     batch = streams.message_source(sf001).read(spark)
-    labels = flows.cleaned_stream(batch, specs, dedup=False, keep=("topic", "partition", "offset")).select(
+    labels = flows.cleaned_stream(batch, specs, keep=("topic", "partition", "offset")).select(
         "topic", "partition", "offset", "binary_label"
     )
     joined = scores.join(labels, ["topic", "partition", "offset"])

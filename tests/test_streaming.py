@@ -132,3 +132,23 @@ def test_replay_round_trip(spark, sf001):
     keys = {}
     for m in out:
         assert keys.setdefault(m.value, m.key) == m.key
+
+
+def test_copies_arriving_in_later_batches_are_not_emitted_again(spark, sf001, workdir):
+    from flowlake.streaming import flows
+    from flowlake.streaming.sinks import BatchLog, run_stream
+
+    src = spark.read.parquet(f"{sf001}/flow_messages.parquet")
+    # Three arrival files: retries and re-sends of one payload often land in different batches.
+    for i in range(3):
+        src.where(f"pmod(offset, 3) = {i}").coalesce(1).write.parquet(f"{workdir}/topics/part{i}")
+    stream = ParquetTopics(f"{workdir}/topics").read_stream(spark, [s.topic for s in DEFAULT_SPECS], max_files_per_trigger=1)
+    table = BatchLog(f"{workdir}/flows")
+    q = run_stream(
+        flows.first_seen_flows(stream, DEFAULT_SPECS).writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: table.write_batch(flows.new_flows(b), i))
+        .option("checkpointLocation", f"{workdir}/ckpt")
+    )
+    assert len(q.recentProgress) >= 3
+    got = table.read(spark).drop("batch_id").collect()
+    assert rows_of(got) == rows_of(_stream_flows_reference(sf001))

@@ -38,8 +38,12 @@ TRAINING_COLS = ("features", "binary_label", "source_dataset", "attack_family")
 # ---- cleaning and snapshots ------------------------------------------------------------------
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a snapshot at ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a snapshot to a new folder ``path`` and return it read back.
+
+    Existing folders are never removed: a rerun writes to a fresh folder (the ``(spark,
+    tables_dir)`` jobs take a new one under the checkpoint root each run).
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -122,8 +126,8 @@ def training_table(balanced: DataFrame) -> DataFrame:
 
 
 def write_training_set(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the training table at ``path``; return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write the training table to a new folder ``path``; return it read back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -148,7 +148,9 @@ def verify_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _written_hash_training_set(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    u = unified_materialized(FlowTables(spark, tables_dir), seeds=(42,))
+    # The unified rows are read once and the hash rule is deterministic, so they stream straight
+    # into the training write without being materialised first.
+    u = unified(FlowTables(spark, tables_dir), seeds=(42,))
     path = scratch_path(spark, "training_set_hash")
     written = write_training_set(training_table(hash_balanced(u)), path)
     return written, path

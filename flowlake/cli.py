@@ -53,8 +53,14 @@ def main(argv=None) -> int:
     prep.add_argument("--fraction", type=float, default=1.5)
     prep.add_argument("--seed", type=int, default=42)
 
+    helps = {
+        "publish": "CSV exports -> keyed JSON messages on the dataset topics",
+        "ingest": "topics -> raw lake folders (checkpointed stream)",
+        "load": "CSV exports straight into the raw lake folders",
+        "validate": "lake folders against the expected row totals",
+    }
     for name in ("publish", "ingest", "load", "validate"):
-        sp = sub.add_parser(name)
+        sp = sub.add_parser(name, help=helps[name])
         sp.add_argument("--specs", help="dataset specs table (Parquet)")
         if name in ("publish", "ingest"):
             sp.add_argument("--topics-dir")

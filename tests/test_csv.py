@@ -121,3 +121,22 @@ def test_reconciliation_counts(spark, sf001):
             received[v["_source_file"]] = received.get(v["_source_file"], 0) + 1
     assert {f: r.n_received for f, r in got.items() if r.n_received} == received
     assert all(r.dataset == f.split("_")[0] for f, r in got.items())
+
+
+def test_batch_load_writes_lake_folders(spark, sf001, workdir):
+    from flowlake.functions.text import normalize_name
+    from flowlake.plans.producer import load_parsed
+    from flowlake.specs import DEFAULT_SPECS
+
+    lines = spark.read.parquet(f"{sf001}/flow_csv_lines.parquet")
+    out = load_parsed(parse_lines(lines), DEFAULT_SPECS, f"{workdir}/lake", f"{workdir}/quarantine", 123)
+    rows, rejects, headers, _ = csv_reference.parse(lines_of(sf001))
+    for ds in ("unsw", "cic"):
+        lake = spark.read.option("mergeSchema", "true").parquet(out["folders"][ds])
+        want = [r for (f, _), r in rows.items() if f.startswith(ds + "_")]
+        assert lake.count() == len(want)
+        names = {n for (f, _), (_, n, _) in headers.items() if f.startswith(ds + "_")}
+        expected_cols = {normalize_name(n) if ds == "cic" else n for n in names}
+        assert expected_cols | {"_dataset", "_source_file", "_ingest_ts"} == set(lake.columns)
+        assert lake.where("_ingest_ts != 123").count() == 0
+    assert spark.read.parquet(f"{workdir}/quarantine").count() == len(rejects)

@@ -102,4 +102,6 @@ def flow_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means clusters of unified flows over standardised log features, with per-cluster traffic."""
     u = unified_materialized(FlowTables(spark, tables_dir))
     model = ml.cluster_pipeline().fit(u)
-    return ml.cluster_report(model.transform(u))
+    kmeans = model.stages[-1]
+    iterations = kmeans.summary.numIter if kmeans.hasSummary else None
+    return ml.cluster_report(model.transform(u)).withColumn("n_iterations", F.lit(iterations).cast("int"))

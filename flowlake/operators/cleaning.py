@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlake.functions import attack_family, binary_label, num, payload_text
-from flowlake.operators.dedup import distinct_payloads, payload_columns
+from flowlake.functions import attack_family, binary_label, hash_bucket, num, payload_text
+from flowlake.operators.dedup import distinct_payloads, distinct_payloads_narrow, payload_columns
 from flowlake.specs import MEASURE_COLS, DatasetSpec
 
 
@@ -53,15 +53,32 @@ def canonical_rows(rows: DataFrame, spec: DatasetSpec, key_cols: list[str] | Non
     return rows.select(*cols)
 
 
-def clean(raw: DataFrame, spec: DatasetSpec, keep_key: bool = False) -> DataFrame:
+def raw_columns_used(spec: DatasetSpec) -> list[str]:
+    """The raw columns cleaning reads: the five measures, the label and the category."""
+    cols = [spec.measure_source(m) for m in MEASURE_COLS] + [spec.label_col]
+    if spec.category_col:
+        cols.append(spec.category_col)
+    return list(dict.fromkeys(cols))
+
+
+def clean(raw: DataFrame, spec: DatasetSpec, keep_key: bool = False, seeds=()) -> DataFrame:
     """Clean one raw dataset: one row per distinct payload, measures as numbers, labels set.
 
     Copies that differ only in lineage count once. Measures that are blank, NULL, not numbers,
     NaN or infinite become 0. Output columns: the five measures, ``binary_label``,
-    ``attack_family`` and ``source_dataset`` (plus ``flow_key`` with ``keep_key``).
+    ``attack_family`` and ``source_dataset``; with ``seeds`` also ``bucket_<seed>``, the md5
+    bucket of the row's flow key (the source tag and raw payload) for each seed; with
+    ``keep_key`` the flow key text itself.
+
+    Only the columns cleaning reads, the buckets and a digest of the payload cross the shuffle.
     """
-    rows = distinct_payloads(raw)
-    return canonical_rows(rows, spec, payload_columns(raw) if keep_key else None)
+    if keep_key:
+        rows = distinct_payloads(raw)
+        return canonical_rows(rows, spec, payload_columns(raw))
+    key = payload_text(spec.source_dataset, payload_columns(raw))
+    derived = {f"bucket_{s}": hash_bucket(s, key) for s in seeds}
+    rows = distinct_payloads_narrow(raw, raw_columns_used(spec), derived)
+    return rows.select(*measure_columns(spec), *label_columns(spec), *derived.keys())
 
 
 # ---- individual cleaning steps (``clean`` composes the same rules in one projection) ----------

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlake.specs import LINEAGE_COLS
@@ -21,6 +21,26 @@ def payload_columns(df: DataFrame, lineage: Sequence[str] = LINEAGE_COLS) -> lis
     return [c for c in df.columns if c not in lineage]
 
 
+def row_digest(cols: Sequence[str]) -> Column:
+    """32-byte SHA-256 of the values of ``cols`` in order, encoded as a JSON array so that NULL,
+    '' and separators inside values stay distinct. Equal digests mean equal values (a collision
+    of SHA-256 is not a practical concern)."""
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in cols])), 256))
+
+
+def distinct_payloads_narrow(df: DataFrame, needed: Sequence[str], derived: dict | None = None) -> DataFrame:
+    """One row per distinct payload, keeping only ``needed`` columns (and ``derived`` columns
+    computed from the payload on the map side).
+
+    Rows are grouped by those columns and a digest of the whole payload, so the shuffle carries
+    a few columns and 32 bytes instead of every payload column; copies still combine map-side.
+    """
+    payload = payload_columns(df)
+    derived = derived or {}
+    cols = [F.col(c) for c in needed] + [e.alias(n) for n, e in derived.items()]
+    return df.select(*cols, row_digest(payload).alias("_payload")).distinct().drop("_payload")
+
+
 def distinct_payloads(df: DataFrame, scope: str = "payload") -> DataFrame:
     """One row per distinct payload (``scope="payload"``) or per distinct row (``"all"``).
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlake.functions import attack_family, binary_label
 from flowlake.functions.text import DECIMAL_PATTERN
-from flowlake.operators.dedup import payload_columns
+from flowlake.operators.dedup import payload_columns, row_digest
 from flowlake.specs import DatasetSpec
 
 
@@ -42,11 +42,13 @@ def duplicate_report(df: DataFrame) -> DataFrame:
     """Per dataset: rows, distinct rows, distinct payloads, redelivered copies, re-sent payloads.
 
     Two aggregates: distinct rows with their multiplicity, then distinct payloads over those.
-    Both combine map-side, so a heavily repeated row does not concentrate in one task.
+    Both combine map-side, so a heavily repeated row does not concentrate in one task. Rows and
+    payloads are compared through their digests, so each row crosses the shuffles as 64 bytes.
     """
     payload = payload_columns(df)
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    payloads = rows.groupBy("_dataset", *payload).agg(
+    digests = df.select("_dataset", row_digest(payload).alias("_p"), row_digest(df.columns).alias("_r"))
+    rows = digests.groupBy("_dataset", "_p", "_r").agg(F.count(F.lit(1)).alias("_copies"))
+    payloads = rows.groupBy("_dataset", "_p").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("_copies").alias("_copies")
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions import attack_family, binary_label, num
-from flowlake.operators.dedup import distinct_payloads
+from flowlake.operators.dedup import distinct_payloads_narrow, row_digest
 from flowlake.specs import DatasetSpec
 
 # Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the range a timestamp can hold.
@@ -51,8 +51,15 @@ def capture_hour(spec: DatasetSpec) -> Column:
 
 
 def distinct_flows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """One row per distinct payload: dataset, addresses, capture hour, class, family, bytes."""
-    rows = distinct_payloads(raw)
+    """One row per distinct payload: dataset, addresses, capture hour, class, family, bytes.
+
+    Only the columns these reports read and a payload digest cross the dedup shuffle.
+    """
+    used = [spec.src_addr_col, spec.dst_addr_col, spec.capture_time_col, spec.label_col,
+            spec.measures["fwd_bytes"], spec.measures["bwd_bytes"]]
+    if spec.category_col:
+        used.append(spec.category_col)
+    rows = distinct_payloads_narrow(raw, list(dict.fromkeys(used)))
     return rows.select(
         F.lit(spec.name).alias("dataset"),
         F.col(spec.src_addr_col).alias("source_ip"),
@@ -110,8 +117,13 @@ def approx_sources(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def file_class_mix(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Per source file: distinct flows (a payload counts once per file) and attack share."""
-    rows = raw.drop("_ingest_ts").distinct()
+    """Per source file: distinct flows (a payload counts once per file) and attack share.
+
+    Rows equal in every column but ``_ingest_ts`` count once; they are told apart by a digest,
+    so only the file, the label and 32 bytes per row cross the shuffle.
+    """
+    rest = [c for c in raw.columns if c != "_ingest_ts"]
+    rows = raw.select("_dataset", "_source_file", spec.label_col, row_digest(rest).alias("_row")).distinct()
     return (
         rows.groupBy(F.col("_dataset").alias("dataset"), F.col("_source_file").alias("source_file"))
         .agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlake.operators.cleaning import clean
-from flowlake.operators.features import add_features, key_buckets, unify
+from flowlake.operators.features import add_features, unify
 from flowlake.session import materialize
 from flowlake.sources.tables import read_table
 from flowlake.specs import CIC, UNSW, DatasetSpec
@@ -40,20 +40,19 @@ class FlowTables:
         return self.raw(CIC)
 
 
-def cleaned(tables: FlowTables, spec: DatasetSpec, keep_key: bool = False) -> DataFrame:
-    return clean(tables.raw(spec), spec, keep_key=keep_key)
+def cleaned(tables: FlowTables, spec: DatasetSpec, keep_key: bool = False, seeds=()) -> DataFrame:
+    return clean(tables.raw(spec), spec, keep_key=keep_key, seeds=seeds)
 
 
 def unified(tables: FlowTables, keep_key: bool = False, seeds=()) -> DataFrame:
     """Both datasets cleaned, given features and unioned (lazy).
 
-    ``keep_key`` keeps each row's ``flow_key``; ``seeds`` replaces it by the md5 bucket of each
-    seed (``bucket_<seed>``), which is all seeded sampling and splitting need.
+    ``seeds`` adds the md5 bucket of each row's flow key for each seed (``bucket_<seed>``),
+    which is all seeded sampling and splitting need; ``keep_key`` keeps the key text instead.
     """
-    with_key = keep_key or bool(seeds)
-    frames = [add_features(cleaned(tables, s, with_key)) for s in (UNSW, CIC)]
-    u = unify(frames, keep=("flow_key",) if with_key else ())
-    return key_buckets(u, seeds) if seeds else u
+    frames = [add_features(cleaned(tables, s, keep_key, seeds)) for s in (UNSW, CIC)]
+    keep = ("flow_key",) if keep_key else tuple(f"bucket_{s}" for s in seeds)
+    return unify(frames, keep=keep)
 
 
 def unified_materialized(tables: FlowTables, seeds=()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowlake.operators.balance import oversample
 from flowlake.operators.cleaning import clean
 from flowlake.operators.dedup import earliest_copies
-from flowlake.operators.features import add_features, assemble_features, features_array, key_buckets, unify
+from flowlake.operators.features import add_features, assemble_features, features_array, unify
 from flowlake.operators import reports
 from flowlake.plans.common import (
     UNIFIED_CTE,
@@ -232,9 +232,7 @@ def run_prepare_training_set(
     for s in specs:
         raw_obs[s.name] = Observation(f"raw_{s.name}")
         observed = raws[s.name].observe(raw_obs[s.name], F.count(F.lit(1)).alias("n_rows"))
-        cleaned_rows = clean(observed, s, keep_key=keyed)
-        if keyed:
-            cleaned_rows = key_buckets(cleaned_rows, (seed,))
+        cleaned_rows = clean(observed, s, seeds=(seed,) if keyed else ())
         snap = write_stage(cleaned_rows, f"{stage_dir}/clean_{s.name}")
         stages.append(add_features(snap))
     unified_obs = Observation("unified")

@@ -225,3 +225,25 @@ def test_reconcile_counts_missing_dataset(spark):
     counts = spark.createDataFrame([("unsw", 104)], "dataset string, actual_rows bigint")
     got = {r.dataset: (r.expected, r.actual, r.ok) for r in reconcile_counts(counts, expected).collect()}
     assert got == {"unsw": (100, 104, True), "cic": (50, 0, False)}
+
+
+def test_row_digest_keeps_values_apart(spark):
+    from flowlake.operators.dedup import row_digest
+
+    rows = [("a,b", "c"), ("a", "b,c"), (None, ""), ("", None), ("", ""), (None, None), ("a,b", "c")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    digests = [r[0] for r in df.select(row_digest(["x", "y"])).collect()]
+    assert len(set(digests)) == 6 and digests[0] == digests[6]
+    assert all(len(d) == 32 for d in digests)
+
+
+def test_replayed_batch_is_written_once(spark, workdir):
+    from flowlake.streaming.sinks import BatchLog
+
+    log = BatchLog(f"{workdir}/log")
+    batch = spark.createDataFrame([(1,), (2,)], "v int")
+    log.write_batch(batch, 0)
+    log.write_batch(batch, 0)
+    log.write_batch(batch, 1)
+    got = sorted((r.batch_id, r.v) for r in log.read(spark).collect())
+    assert got == [(0, 1), (0, 2), (1, 1), (1, 2)]

@@ -44,3 +44,14 @@ def test_cleaning_has_one_dedup_shuffle_per_dataset(spark, tiny):
         if "Exchange hashpartitioning" in line:
             below = lines[i + 1]
             assert "HashAggregate" in below and ("partial_" in below or "functions=[]" in below)
+
+
+def test_dedup_shuffle_carries_only_needed_columns(spark, tiny):
+    df = reports.attack_summary(spark, tiny)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    exchanges = [line for line in final.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    # columns the cleaning never reads stay out of every shuffle
+    for unused in ("smeansz", "Stime", "flow_iat_mean", "init_win_bytes_forward"):
+        assert all(unused not in line for line in exchanges)

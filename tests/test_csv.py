@@ -77,12 +77,14 @@ def test_edge_lines(spark):
 
 
 def test_invalid_byte_becomes_replacement_character(spark):
+    # A made-up line carrying the invalid byte 0x96 on purpose.
     lines = [("cic_a.csv", 1, b"Label"), ("cic_a.csv", 2, b"Web Attack \x96 XSS")]
     df = spark.createDataFrame(lines, "source_file string, line_number bigint, line binary")
     assert parse_lines(df).rows.first().fields["Label"] == "Web Attack � XSS"
 
 
 def test_read_csv_files_numbers_lines_and_skips_missing(spark, workdir):
+    # Made-up export files for the test; a third listed file does not exist.
     a = f"{workdir}/unsw_a.csv"
     with open(a, "wb") as fh:
         fh.write(b"h1,h2\n1,2\n3,4\n")

@@ -21,6 +21,7 @@ def test_strip_values_unicode_space(spark):
 
 
 def test_lineage_and_ordinal_keys(spark):
+    # Made-up rows of two files, with gaps in the line numbers.
     df = spark.createDataFrame(
         [("f1", 2, "a"), ("f1", 3, "b"), ("f2", 2, "c"), ("f2", 5, "d")], "_source_file string, line int, v string"
     )
@@ -44,6 +45,7 @@ def test_encode_records_keeps_nulls(spark):
 
 
 def test_read_flow_csv_with_and_without_header(spark, workdir):
+    # Made-up export files for the test: a header with padded names, a long row, a quoted comma.
     with open(f"{workdir}/unsw_a.csv", "wb") as fh:
         fh.write(b" id , Label\n1, 0\n2,1,extra\n3,\"x, y\"\n")
     parsed = read_flow_csv(spark, [f"{workdir}/unsw_a.csv", f"{workdir}/gone.csv"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.plans.common import FlowTables
-from flowlake.session import materialize, scratch_path
+from flowlake.session import scratch_path
 from flowlake.sources import messages as msg
 from flowlake.sources.csv_lines import dataset_of_file, parse_lines, row_counts
 from flowlake.sources.lake import list_files, validate_files
@@ -151,9 +151,11 @@ def replay_lake_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     for s in specs:
         part = replay_messages(t.raw(s), specs)
         out = part if out is None else out.unionByName(part)
-    out = materialize(out, "replay")
-    ParquetTopics(scratch_path(spark, "replay_topics")).publish(out)
-    return out
+    # The messages are written once, to the topic folder, and the job returns them read back.
+    target = ParquetTopics(scratch_path(spark, "replay_topics")).publish(out)
+    return spark.read.parquet(target).select(
+        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
 
 
 # ---- lake validation -------------------------------------------------------------------------

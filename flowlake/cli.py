@@ -1,17 +1,22 @@
-"""Command-line entry points for spark-submit.
-
-    spark-submit -m flowlake.cli prepare --unsw /data/raw/unsw --cic /data/raw/cic \\
-        --out /data/processed/training --stages /data/processed/stages --reports /data/processed/reports
-    spark-submit -m flowlake.cli publish --specs specs.parquet --topics-dir /data/topics \\
-        --quarantine /data/quarantine/csv /exports/*.csv
-    spark-submit -m flowlake.cli ingest --specs specs.parquet --topics-dir /data/topics \\
-        --checkpoint /data/checkpoints/ingest --quarantine /data/quarantine/messages
-    spark-submit -m flowlake.cli load --specs specs.parquet --folder /exports --quarantine /data/quarantine/csv
-    spark-submit -m flowlake.cli validate --specs specs.parquet --lake-root /data/raw
-
-(With spark-submit, pass this file's path instead of ``-m``.) ``--kafka host:port`` replaces
-``--topics-dir`` to use Kafka topics. The dataset specs table has one row per dataset (``dataset,
-topic, source_dataset, lake_path, expected_rows, n_source_files, duration_unit_s``).
+"""Command-line entry points.
+
+Run with ``python -m flowlake.cli <command> ...``, or with spark-submit by shipping the package
+(``zip -r flowlake.zip flowlake``) and passing this file:
+
+    spark-submit --py-files flowlake.zip flowlake/cli.py prepare --unsw /data/raw/unsw \
+        --cic /data/raw/cic --out /data/processed/training --stages /data/processed/stages \
+        --reports /data/processed/reports
+    spark-submit --py-files flowlake.zip flowlake/cli.py publish --specs specs.parquet \
+        --topics-dir /data/topics --quarantine /data/quarantine/csv /exports/*.csv
+    spark-submit --py-files flowlake.zip flowlake/cli.py ingest --specs specs.parquet \
+        --topics-dir /data/topics --checkpoint /data/checkpoints/ingest --quarantine /data/quarantine/messages
+    spark-submit --py-files flowlake.zip flowlake/cli.py load --specs specs.parquet --folder /exports \
+        --quarantine /data/quarantine/csv
+    spark-submit --py-files flowlake.zip flowlake/cli.py validate --specs specs.parquet --lake-root /data/raw
+
+``--kafka host:port`` replaces ``--topics-dir`` to use Kafka topics (add the spark-sql-kafka
+package). The dataset specs table has one row per dataset (``dataset, topic, source_dataset,
+lake_path, expected_rows, n_source_files, duration_unit_s``).
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Removing lines that repeat across documents, small changes included.
 
-Lines are normalised (lower case, single spaces) and get a SimHash of their words. Lines whose fingerprints
+Lines are normalised (lower case, single spaces) and get a SimHash of their word pairs. Lines whose fingerprints
 differ in at most three of 64 bits agree in one of four 16-bit blocks, on which they are joined; pairs count
 as near if their edit distance is at most a fifth of the longer line. Of each group that near lines connect,
 the first occurrence stays, in order of document and line.
@@ -35,12 +35,15 @@ def normalised_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_signs(lines: DataFrame) -> DataFrame:
-    """``node, sign``: each bit of a fingerprint is the majority of that bit in the hashes of the line's words.
+    """``node, sign``: each bit of a fingerprint is the majority of that bit in the hashes of the line's pairs of
+    neighbouring words. (Single words would not do: the few most frequent ones would decide most bits.)
 
-    Two bits are counted in each sum, one in either half. A line that occurs often counts its words as often,
+    Two bits are counted in each sum, one in either half. A line that occurs often counts its pairs as often,
     which leaves the majorities as they are.
     """
-    words = lines.select("node", F.explode(F.split("line", " ")).alias("word")).select("node", F.xxhash64("word").alias("hash"))
+    lines = lines.select("node", F.split("line", " ").alias("w"))
+    pairs = "transform(sequence(0, greatest(size(w) - 2, 0)), k -> xxhash64(w[k], get(w, k + 1)))"
+    words = lines.select("node", F.explode(F.expr(pairs)).alias("hash"))
     ones = [F.sum(F.expr(f"shiftrightunsigned(hash, {k}) & 4294967297L")).alias(f"ones_{k}") for k in range(32)]
     counted = words.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *ones)
     sign = F.lit(0).cast("long")

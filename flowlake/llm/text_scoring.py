@@ -134,7 +134,9 @@ def _model_slices(model: DataFrame) -> Iterator[tuple[int, int, tree.Model]]:
         mine = (F.col("context") == -1) | (F.expr(f"shiftright(context * 40503L, 4) % {slices}") == k)
         part = model.where(mine).select("kind", "key", "value").toArrow()
         kind, key, value = (part.column(i).to_numpy() for i in range(3))
-        yield k, slices, (key[kind == GRAM], value[kind == GRAM], key[kind == NODE], value[kind == NODE])
+        arrays = (key[kind == GRAM], value[kind == GRAM], key[kind == NODE], value[kind == NODE])
+        del part, kind, key, value
+        yield k, slices, arrays
 
 
 def _frequent(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -231,7 +233,7 @@ def _word_columns(words: list[list[bytes]], frequent: np.ndarray, frequent_n: np
     rare = np.bincount(text[~hit], minlength=len(words))
     offsets = pa.array(np.concatenate([[0], np.cumsum(rare)]).astype(np.int32))
     sums = [np.bincount(text[hit], minlength=len(words)), np.bincount(text, logs[at], len(words))]
-    return [pa.array(n), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.ListArray.from_arrays(offsets, pa.array(key[at[~hit]]))]
+    return [pa.array(n), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.float64)), pa.ListArray.from_arrays(offsets, pa.array(key[at[~hit]]))]
 
 
 def text_scores(spark: SparkSession, tables_dir: str, fold: int = 2) -> DataFrame:

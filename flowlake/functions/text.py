@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +60,18 @@ def num(c: str | Column) -> Column:
     return F.when(F.abs(v) < F.lit(float("inf")), v).otherwise(F.lit(0.0))
 
 
+def finite(c: Column) -> Column:
+    """A computed number, beyond the range of doubles the largest one of its sign."""
+    return F.greatest(F.least(c, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+
+
+def whole_sum(c: Column) -> Column:
+    """Sum of a measure as bigint: exact beyond 2^53, and the largest bigint where it would be more."""
+    most = 9_223_372_036_854_775_807
+    one = F.greatest(F.least(c, F.lit(9e18)), F.lit(-9e18)).cast("decimal(24,4)")
+    return F.greatest(F.least(F.sum(one), F.lit(most)), F.lit(-most)).cast("bigint")
+
+
 def normalize_name(name: str) -> str:
     """Source header name -> column name: lower case, each run of characters other than
     a-z and 0-9 becomes one '_', and no '_' at either end ('Flow Bytes/s' -> 'flow_bytes_s')."""

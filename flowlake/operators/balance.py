@@ -31,8 +31,7 @@ def hash_copies(
 ) -> Column:
     """Copies of each row under the hash rule (1 for normal rows).
 
-    ``bucket`` names a column already holding the row's md5 bucket for ``seed`` (see
-    ``features.key_buckets``), so the long flow key need not be kept.
+    ``bucket`` names a column already holding the row's md5 bucket for ``seed``, so the long flow key need not be kept.
     """
     whole = int(math.floor(fraction))
     threshold = int(round((fraction - whole) * _BUCKETS))
@@ -91,4 +90,5 @@ def bounded_sample(df: DataFrame, cols, n: int = 10_000, order_by=None) -> DataF
     out = df.select(*cols)
     if order_by is not None:
         out = out.orderBy(*order_by)
-    return out.limit(n)
+    # take() reads partitions until it has n rows; limit() would first gather n rows of every partition.
+    return df.sparkSession.createDataFrame(out.take(n), out.schema)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlake.functions.text import finite
 from flowlake.specs import FEATURE_COLS, UNIFIED_COLS
 
 
@@ -19,13 +20,13 @@ def add_features(df: DataFrame) -> DataFrame:
     d = F.col("flow_duration")
     fwd_b, bwd_b = F.col("fwd_bytes"), F.col("bwd_bytes")
     fwd_p, bwd_p = F.col("fwd_pkts"), F.col("bwd_pkts")
-    total = fwd_b + bwd_b
+    total = finite(fwd_b + bwd_b)
     return df.withColumns(
         {
             "total_bytes": total,
-            "flow_pkts_per_sec": F.when(d > 0, (fwd_p + bwd_p) / d).otherwise(F.lit(0.0)),
-            "flow_bytes_per_sec": F.when(d > 0, total / d).otherwise(F.lit(0.0)),
-            "down_up_ratio": F.when(fwd_p > 0, bwd_p / fwd_p).otherwise(F.lit(0.0)),
+            "flow_pkts_per_sec": F.when(d > 0, finite((fwd_p + bwd_p) / d)).otherwise(F.lit(0.0)),
+            "flow_bytes_per_sec": F.when(d > 0, finite(total / d)).otherwise(F.lit(0.0)),
+            "down_up_ratio": F.when(fwd_p > 0, finite(bwd_p / fwd_p)).otherwise(F.lit(0.0)),
         }
     )
 
@@ -42,17 +43,6 @@ def unify(frames: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     return out
 
 
-def key_buckets(df: DataFrame, seeds, key: str = "flow_key") -> DataFrame:
-    """Replace the flow key by its md5 bucket for each seed (``bucket_<seed>``).
-
-    Seeded sampling and splits only need these integers, so a table kept for reuse stores two
-    longs per row instead of the whole raw payload text.
-    """
-    from flowlake.functions import hash_bucket
-
-    return df.withColumns({f"bucket_{s}": hash_bucket(s, key) for s in seeds}).drop(key)
-
-
 def features_array(df: DataFrame, cols: Sequence[str] = FEATURE_COLS) -> DataFrame:
     """Nine features packed into ``features array<double>``, in vector order."""
     rest = [c for c in df.columns if c not in cols]

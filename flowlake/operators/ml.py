@@ -61,7 +61,7 @@ def area_under_roc(scored: DataFrame, score: str = "attack_score", label: str =
     """Area under the ROC curve; tied scores form one step, so ties count one half."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
+    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(scored.select(F.col(score).cast("double"), F.col(label).cast("double"))))
 
 
@@ -70,7 +70,7 @@ def family_pipeline(seed: int = 42, num_trees: int = 30, max_depth: int = 8):
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 
-    indexer = StringIndexer(inputCol="attack_family", outputCol="family_index", handleInvalid="skip")
+    indexer = StringIndexer(inputCol="attack_family", outputCol="family_index", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(FEATURE_COLS), outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="family_index", numTrees=num_trees, maxDepth=max_depth, seed=seed,
@@ -122,7 +122,7 @@ def anomaly_scores(flows: DataFrame, profile: DataFrame, by: Sequence[str] = ("s
     return j.withColumn("anomaly_score", score).drop(*drop)
 
 
-def cluster_pipeline(k: int = 8, seed: int = 42, max_iter: int = 100, tol: float = 1e-6):
+def cluster_pipeline(k: int = 8, seed: int = 42, max_iter: int = 1000, tol: float = 1e-6):
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -133,25 +133,3 @@ def cluster_pipeline(k: int = 8, seed: int = 42, max_iter: int = 100, tol: float
     scaler = StandardScaler(inputCol="log_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter, tol=tol)
     return Pipeline(stages=[to_log, assembler, scaler, kmeans])
-
-
-def cluster_report(assigned: DataFrame) -> DataFrame:
-    """Per cluster: flows, attacks, attack share, most common family, and mean traffic measures."""
-    fam = assigned.groupBy("cluster", "attack_family").agg(F.count(F.lit(1)).alias("_n"))
-    top = fam.groupBy("cluster").agg(F.max_by("attack_family", F.struct("_n", "attack_family")).alias("top_family"))
-    stats = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_flows"),
-        F.sum("binary_label").cast("bigint").alias("n_attack"),
-        F.count_if(F.col("source_dataset") == "UNSW").cast("bigint").alias("n_unsw"),
-        F.count_if(F.col("source_dataset") == "CICIDS").cast("bigint").alias("n_cic"),
-        F.avg("flow_duration").alias("mean_flow_duration"),
-        F.avg("total_bytes").alias("mean_total_bytes"),
-        F.avg("flow_pkts_per_sec").alias("mean_flow_pkts_per_sec"),
-        F.avg("flow_bytes_per_sec").alias("mean_flow_bytes_per_sec"),
-    )
-    return stats.join(top, "cluster").withColumn(
-        "attack_pct", F.lit(100.0) * F.col("n_attack") / F.col("n_flows")
-    ).select(
-        F.col("cluster").cast("int"), "n_flows", "n_attack", "attack_pct", "top_family", "n_unsw", "n_cic",
-        "mean_flow_duration", "mean_total_bytes", "mean_flow_pkts_per_sec", "mean_flow_bytes_per_sec",
-    )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlake.functions.text import whole_sum
 from flowlake.specs import FEATURE_COLS
 
 CLASS_NAMES = {0: "Normal", 1: "Attack"}
@@ -57,7 +58,7 @@ def attack_summary(df: DataFrame) -> DataFrame:
     """Flows, bytes and mean byte rate per source dataset, attack family and class."""
     return df.groupBy("source_dataset", "attack_family", "binary_label").agg(
         F.count(F.lit(1)).alias("n_flows"),
-        F.sum("total_bytes").cast("bigint").alias("total_bytes"),
+        whole_sum(F.col("total_bytes")).alias("total_bytes"),
         F.avg("flow_bytes_per_sec").alias("avg_bytes_per_sec"),
     )
 

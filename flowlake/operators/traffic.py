@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlake.functions import attack_family, binary_label, num
+from flowlake.functions.text import whole_sum
 from flowlake.operators.dedup import distinct_payloads_narrow, row_digest
 from flowlake.specs import DatasetSpec
 
@@ -75,7 +76,7 @@ def _flow_totals() -> list[Column]:
     return [
         F.count(F.lit(1)).cast("bigint").alias("n_flows"),
         F.sum("binary_label").cast("bigint").alias("n_attack_flows"),
-        F.sum("bytes").cast("bigint").alias("total_bytes"),
+        whole_sum(F.col("bytes")).alias("total_bytes"),
     ]
 
 

@@ -189,15 +189,13 @@ FROM dataset_specs s LEFT JOIN f USING (dataset) LEFT JOIN c USING (dataset)"""
 def run_validate_lake(spark: SparkSession, spec_table: DataFrame, lake_root: str) -> DataFrame:
     """Validation entry point after ingest: list the lake folders (no file is read) and count
     the landed rows of each dataset folder."""
+    from flowlake.sources.csv_lines import existing_paths
     from flowlake.sources.tables import read_lake
 
     listing = list_files(spark, lake_root)
     parts = []
     for r in spec_table.select("dataset", "lake_path").collect():
-        try:
-            n = read_lake(spark, r["lake_path"]).count()
-        except Exception:
-            n = 0
+        n = read_lake(spark, r["lake_path"]).count() if existing_paths(spark, [r["lake_path"]]) else 0
         parts.append((r["dataset"], n))
     counts = spark.createDataFrame(parts, "dataset string, actual_rows bigint")
     return validate_files(listing, spec_table, counts)

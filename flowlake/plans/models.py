@@ -10,7 +10,7 @@ from flowlake.operators.balance import hash_copies, repeat_rows
 from flowlake.plans.common import FlowTables, unified_materialized
 from flowlake.plans.streams import message_source
 from flowlake.session import materialize, scratch_path
-from flowlake.specs import specs_from_table
+from flowlake.specs import UNIFIED_COLS, specs_from_table
 from flowlake.streaming import flows
 from flowlake.streaming.sinks import run_stream
 
@@ -99,9 +99,10 @@ def flow_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flow_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """K-means clusters of unified flows over standardised log features, with per-cluster traffic."""
+    """Every unified flow with its cluster: k-means over standardised log features until assignments settle."""
     u = unified_materialized(FlowTables(spark, tables_dir))
     model = ml.cluster_pipeline().fit(u)
     kmeans = model.stages[-1]
-    iterations = kmeans.summary.numIter if kmeans.hasSummary else None
-    return ml.cluster_report(model.transform(u)).withColumn("n_iterations", F.lit(iterations).cast("int"))
+    if kmeans.summary.numIter >= kmeans.getMaxIter():
+        raise RuntimeError(f"clusters still change after {kmeans.getMaxIter()} iterations")
+    return model.transform(u).select(*UNIFIED_COLS, F.col("cluster").cast("int"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 MARKERS = "_commits"
 
@@ -20,6 +21,33 @@ def _files(spark: SparkSession, path: str):
     return jvm, where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` as the new Parquet folder ``folder``; False, without any work, if the folder exists.
+
+    The rows are written beside it under a name that readers skip, and appear by one atomic rename.
+    """
+    spark = df.sparkSession
+    jvm, target, fs = _files(spark, folder)
+    if fs.exists(target):
+        return False
+    draft = f"{folder.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(draft)
+    return _renamed(spark, fs, jvm.org.apache.hadoop.fs.Path(draft), target)
+
+
+def _renamed(spark: SparkSession, fs, source, target) -> bool:
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(source, target, options)
+    except Py4JJavaError:
+        if not fs.exists(target):
+            raise
+        return False
+    return True
+
+
 def is_committed(spark: SparkSession, root: str, batch: str | int) -> bool:
     _, marker, fs = _files(spark, f"{root}/{MARKERS}/{batch}")
     return fs.exists(marker)
@@ -37,17 +65,7 @@ def commit_attempt(spark: SparkSession, root: str, batch: str | int, attempt: st
     out = fs.create(draft, False)
     out.write(bytearray(attempt.rsplit("/", 1)[-1].encode()))
     out.close()
-    if not fs.exists(marker):
-        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
-        options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-        try:
-            context.rename(draft, marker, options)
-            return True
-        except Exception:
-            if not fs.exists(marker):
-                raise
-    fs.delete(draft, False)
-    return False
+    return _renamed(spark, fs, draft, marker)
 
 
 def committed_attempts(spark: SparkSession, root: str) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.specs import DatasetSpec, spec_for
+from flowlake.specs import LINEAGE_COLS, DatasetSpec, spec_for
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -37,8 +37,12 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True, spec: D
 
 
 def flatten_landed(landed: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Landed messages (``fields`` map) -> the raw table shape of ``spec``: its payload columns
-    (a member missing from a message reads as NULL), then the lineage columns."""
+    """Landed messages (``fields`` map) -> one string column for every member that occurs (missing from a
+    message: NULL), the columns of ``spec`` first, then the lineage columns."""
     from flowlake.sources.messages import lake_fields, raw_row
 
-    return landed.select(*raw_row(lake_fields(F.col("fields"), spec), spec))
+    members = landed.select(lake_fields(F.col("fields"), spec).alias("fields"))
+    names = {r[0] for r in members.select(F.explode(F.map_keys("fields"))).distinct().collect()}
+    more = [F.col("fields")[n].alias(n) for n in sorted(names - {*spec.columns, *LINEAGE_COLS})]
+    row = raw_row(F.col("fields"), spec)
+    return members.select(*row[: len(spec.columns)], *more, *row[len(spec.columns) :])

@@ -53,7 +53,6 @@ class DatasetSpec:
     capture_time_format: str = "epoch_seconds"  # or "day_month_year"
     lake_path: str | None = None
     expected_rows: int | None = None
-    extra_numeric: tuple[str, ...] = field(default_factory=tuple)
     columns: tuple[str, ...] = field(default_factory=tuple)  # raw payload columns, table order
     normalize_names: bool = False  # source header names -> lower_snake lake column names
 
@@ -77,7 +76,6 @@ class DatasetSpec:
             capture_time_format=self.capture_time_format,
             lake_path=row["lake_path"],
             expected_rows=int(row["expected_rows"]),
-            extra_numeric=self.extra_numeric,
             columns=self.columns,
             normalize_names=self.normalize_names,
         )
@@ -103,7 +101,6 @@ UNSW = DatasetSpec(
     capture_time_col="Stime",
     capture_time_format="epoch_seconds",
     lake_path="/data/raw/unsw",
-    extra_numeric=("sttl", "dttl", "sloss", "dloss", "Sload", "Dload"),
     # Raw payload columns of the unsw lake table, in table order.
     columns=(
         "srcip", "sport", "dstip", "dsport", "proto", "state", "dur", "sbytes", "dbytes",
@@ -155,17 +152,23 @@ def spec_for(name: str, specs=DEFAULT_SPECS) -> DatasetSpec:
     raise KeyError(f"no dataset spec named {name!r}")
 
 
-def specs_from_table(spec_table: DataFrame, base=DEFAULT_SPECS) -> tuple[DatasetSpec, ...]:
+def specs_from_table(spec_table: DataFrame, base=DEFAULT_SPECS, transport_only: bool = False) -> tuple[DatasetSpec, ...]:
     """Overlay a ``dataset_specs`` table (one small row per dataset) on the built-in specs.
 
+    Publishing, landing and loading need no more than a dataset's row. With ``transport_only`` datasets
+    without a built-in spec are included for these jobs; cleaning needs to know their measures.
     The table holds one row per dataset, so collecting it is bounded by the number of datasets.
     """
     rows = {r["dataset"]: r for r in spec_table.collect()}
     out = []
     for s in base:
         out.append(s.with_table_row(rows[s.name]) if s.name in rows else s)
+    if transport_only:
+        for name in sorted(set(rows) - {s.name for s in base}):
+            plain = DatasetSpec(name, name, name, measures={}, label_col="", label_rule="numeric_zero")
+            out.append(plain.with_table_row(rows[name]))
     return tuple(out)
 
 
 def read_specs(spark: SparkSession, path: str) -> tuple[DatasetSpec, ...]:
-    return specs_from_table(spark.read.parquet(path))
+    return specs_from_table(spark.read.parquet(path), transport_only=True)

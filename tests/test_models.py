@@ -32,6 +32,5 @@ def test_anomaly_scores_rank_attacks_higher(spark, sf001):
 
 def test_clusters_cover_every_flow(spark, sf001):
     rows = models.flow_clusters(spark, sf001).collect()
-    total = sum(r.n_flows for r in rows)
-    assert total == models.unified_materialized(FlowTables(spark, sf001)).count()
-    assert len(rows) == 8
+    assert len(rows) == models.unified_materialized(FlowTables(spark, sf001)).count()
+    assert {r.cluster for r in rows} == set(range(8))

@@ -106,7 +106,7 @@ def test_landed_folder_reads_as_raw_table(spark, sf001, workdir):
     lake = {s.name: f"{workdir}/lake/{s.name}" for s in DEFAULT_SPECS}
     run_ingest(spark, streams.message_source(sf001), DEFAULT_SPECS, lake, f"{workdir}/ckpt", f"{workdir}/q")
     cic = read_lake(spark, lake["cic"])
-    assert cic.columns == list(CIC.columns) + ["_dataset", "_source_file", "_ingest_ts"]
+    assert cic.columns == list(CIC.columns) + ["_note", "_dataset", "_source_file", "_ingest_ts"]
     want = []
     for m in messages(sf001):
         fields = ref.decode(m["value"]) if m["topic"] == CIC.topic else None
@@ -115,7 +115,7 @@ def test_landed_folder_reads_as_raw_table(spark, sf001, workdir):
             ts = f.get("_ingest_ts")
             want.append(tuple(f.get(c) for c in CIC.columns) + (f.get("_dataset"), f.get("_source_file"),
                                                                   int(ts) if ts is not None and ts.isdigit() else None))
-    assert sorted(map(tuple, cic.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, cic.drop("_note").collect()), key=str) == sorted(want, key=str)
 
 
 def test_replay_round_trip(spark, sf001):

@@ -202,7 +202,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     out = scores.where("slice = 0").drop("rare", "slice").join(rare, "row", "left")
     if scores.where("slice > 0").limit(1).count():
-        more = scores.where("slice > 0").groupBy("doc_id").agg((F.sum("score") / F.count_distinct("slice")).alias("more"))
+        each = F.avg("score").alias("score")  # repeated rows have equal scores
+        more = scores.where("slice > 0").groupBy("doc_id", "slice").agg(each).groupBy("doc_id").agg(F.sum("score").alias("more"))
         out = out.join(more, "doc_id").withColumn("score", F.col("score") + F.col("more"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     end = float(np.log10(ends + 1))

@@ -25,12 +25,13 @@ from flowlake.session import materialize
 MAX_BITS = 3
 BLOCK_BITS = 16
 MIN_SIMILARITY = 0.8
+FEW_EDITS = 64
 
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, line, node`` for every line with a word; equal lines have equal nodes."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.lower(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " ")))
+    line = F.lower(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")))  # all but single spaces
     return lines.withColumn("line", line).where("line != ''").withColumn("node", F.xxhash64("line"))
 
 
@@ -59,7 +60,7 @@ def _close(a: Column, b: Column) -> Column:
 
 def line_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, group, kept`` for every line with a word."""
-    lines = normalised_lines(docs)
+    lines = materialize(normalised_lines(docs), "lines")
     signs = materialize(line_signs(lines), "line_signs")
     blocks = [F.expr(f"{k} * 65536L + (shiftrightunsigned(sign, {k * BLOCK_BITS}) & 65535)") for k in range(64 // BLOCK_BITS)]
 
@@ -70,7 +71,9 @@ def line_groups(docs: DataFrame) -> DataFrame:
         texts = materialize(texts, "line_texts")
         x = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         edits = f"cast(floor({1 - MIN_SIMILARITY:.3f} * greatest(char_length(line_a), char_length(line_b))) as int)"
-        return x.where(F.expr(f"levenshtein(line_a, line_b, {edits}) >= 0")).select("a", "b")
+        # The cost grows with the limit, and most near lines differ by few edits: the full limit is for the rest.
+        few = f"levenshtein(line_a, line_b, least({edits}, {FEW_EDITS})) >= 0"
+        return x.where(F.expr(f"{few} or levenshtein(line_a, line_b, {edits}) >= 0")).select("a", "b")
 
     near = near_groups(signs.select(F.explode(F.array(*blocks)).alias("key"), "node", "sign"), _close, similar)
     places = lines.select("doc_id", "line_no", "node").join(materialize(near, "line_groups"), "node", "left")

@@ -30,9 +30,11 @@ FEW_EDITS = 64
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, line, node`` for every line with a word; equal lines have equal nodes."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.lower(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")))  # all but single spaces
-    return lines.withColumn("line", line).where("line != ''").withColumn("node", F.xxhash64("line"))
+    spaces = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"  # all but single spaces
+    # Normalised inside the array: after posexplode, the filter and each column would do it again.
+    lines = F.transform(F.split("text", "\n"), lambda line: F.lower(F.trim(F.regexp_replace(line, spaces, F.lit(" ")))))
+    lines = docs.select("doc_id", F.posexplode(lines).alias("line_no", "line"))
+    return lines.where("line != ''").withColumn("node", F.xxhash64("line"))
 
 
 def line_signs(lines: DataFrame) -> DataFrame:

@@ -17,16 +17,24 @@ _MIN_EPOCH_S, _MAX_EPOCH_S = -62135596800, 253402300799
 DAY_MONTH_YEAR_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 
 
-def hour_of_epoch_seconds(c: str | Column) -> Column:
-    """Integer epoch seconds (text) -> start of its UTC hour; NULL when unreadable."""
+def start_of_hour(time: Column) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+
+
+def time_of_epoch_seconds(c: str | Column) -> Column:
+    """Integer epoch seconds (text) -> timestamp; NULL when unreadable."""
     t = F.trim(F.col(c) if isinstance(c, str) else c)
     s = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
-    s = F.when((s >= _MIN_EPOCH_S) & (s <= _MAX_EPOCH_S), s)
-    return F.timestamp_seconds(F.floor(s / 3600) * 3600)
+    return F.timestamp_seconds(F.when((s >= _MIN_EPOCH_S) & (s <= _MAX_EPOCH_S), s))
 
 
-def hour_of_day_month_year(c: str | Column) -> Column:
-    """'d/m/yyyy h:mm[:ss]' read as UTC -> start of its hour; NULL when unreadable.
+def hour_of_epoch_seconds(c: str | Column) -> Column:
+    """Integer epoch seconds (text) -> start of its UTC hour; NULL when unreadable."""
+    return start_of_hour(time_of_epoch_seconds(c))
+
+
+def time_of_day_month_year(c: str | Column) -> Column:
+    """'d/m/yyyy h:mm[:ss]' read as UTC -> timestamp; NULL when unreadable.
 
     The parts are taken apart with a pattern and rebuilt with ``try_make_timestamp`` in UTC,
     so the result does not depend on the session time zone.
@@ -39,18 +47,26 @@ def hour_of_day_month_year(c: str | Column) -> Column:
 
     sec = F.when(F.regexp_extract(t, DAY_MONTH_YEAR_PATTERN, 6) == "", F.lit(0)).otherwise(part(6))
     ts = F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), sec, F.lit("UTC"))
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
-    return F.when(ok, hour)
+    return F.when(ok, ts)
 
 
-def capture_hour(spec: DatasetSpec) -> Column:
+def hour_of_day_month_year(c: str | Column) -> Column:
+    """'d/m/yyyy h:mm[:ss]' read as UTC -> start of its hour; NULL when unreadable."""
+    return start_of_hour(time_of_day_month_year(c))
+
+
+def capture_time(spec: DatasetSpec) -> Column:
     if spec.capture_time_format == "epoch_seconds":
-        return hour_of_epoch_seconds(spec.capture_time_col)
+        return time_of_epoch_seconds(spec.capture_time_col)
     if spec.capture_time_format == "day_month_year":
-        return hour_of_day_month_year(spec.capture_time_col)
+        return time_of_day_month_year(spec.capture_time_col)
     raise ValueError(f"unknown capture time format {spec.capture_time_format!r}")
 
 
+def capture_hour(spec: DatasetSpec) -> Column:
+    return start_of_hour(capture_time(spec))
+
+
 def distinct_flows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
     """One row per distinct payload: dataset, addresses, capture hour, class, family, bytes.
 
@@ -65,6 +81,7 @@ def distinct_flows(raw: DataFrame, spec: DatasetSpec) -> DataFrame:
         F.lit(spec.name).alias("dataset"),
         F.col(spec.src_addr_col).alias("source_ip"),
         F.col(spec.dst_addr_col).alias("destination_ip"),
+        capture_time(spec).alias("capture_time"),
         capture_hour(spec).alias("hour_start"),
         binary_label(spec.label_rule, spec.label_col).alias("binary_label"),
         attack_family(spec.label_rule, spec.label_col, spec.category_col).alias("attack_family"),

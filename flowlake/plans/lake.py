@@ -10,9 +10,9 @@ from flowlake.plans.common import FlowTables
 from flowlake.session import scratch_path
 from flowlake.sources import messages as msg
 from flowlake.sources.csv_lines import dataset_of_file, parse_lines, row_counts
-from flowlake.sources.lake import list_files, validate_files
+from flowlake.sources.lake import list_files, organize_by_file, validate_files
 from flowlake.sources.transport import ParquetTopics
-from flowlake.specs import DEFAULT_SPECS, specs_from_table
+from flowlake.specs import CIC, DEFAULT_SPECS, LINEAGE_COLS, UNSW, specs_from_table
 
 TOPICS = tuple(s.topic for s in DEFAULT_SPECS)
 
@@ -199,3 +199,15 @@ def run_validate_lake(spark: SparkSession, spec_table: DataFrame, lake_root: str
         parts.append((r["dataset"], n))
     counts = spark.createDataFrame(parts, "dataset string, actual_rows bigint")
     return validate_files(listing, spec_table, counts)
+
+
+def organize_lake_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the raw lake by source file, so that one capture file can be read alone; all rows read back."""
+    t, path, found = FlowTables(spark, tables_dir), scratch_path(spark, "lake_by_file"), []
+    for spec in (UNSW, CIC):
+        organize_by_file(t.raw(spec), f"{path}/{spec.name}")
+        rows = spark.read.parquet(f"{path}/{spec.name}").drop("capture")
+        fields = [x for c in rows.columns if c not in LINEAGE_COLS for x in (F.lit(c), F.col(c).cast("string"))]
+        lineage = [F.col(c).alias(n) for c, n in zip(LINEAGE_COLS, ("dataset", "source_file", "ingest_ts"), strict=True)]
+        found.append(rows.select(*lineage, F.create_map(*fields).alias("fields")))
+    return found[0].union(found[1])

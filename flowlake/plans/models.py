@@ -19,7 +19,8 @@ def train_classifier(u: DataFrame, model_path: str) -> dict:
     """Train the binary classifier on hash-rebalanced training rows; evaluate on held-out rows.
 
     ``u`` is the unified table with the md5 buckets of seeds 42 (oversampling) and 7 (holdout).
-    Returns the counts, the AUC and the model, which is saved at ``model_path`` for scoring jobs.
+    Returns the counts, the AUC, the scored held-out rows and the model, which is saved at ``model_path``
+    for scoring jobs.
     """
     split = u.withColumn("_test", ml.is_test_row(bucket=f"bucket_{ml.SPLIT_SEED}"))
     train = repeat_rows(split.where(~F.col("_test")), hash_copies(fraction=1.5, seed=42, bucket="bucket_42"))
@@ -29,7 +30,7 @@ def train_classifier(u: DataFrame, model_path: str) -> dict:
     model.write().overwrite().save(model_path)
     scored = ml.attack_score(model.transform(test))
     auc = ml.area_under_roc(scored)
-    return {"model": model, "n_train": train.count(), "n_test": test.count(), "auc": auc}
+    return {"model": model, "n_train": train.count(), "n_test": test.count(), "auc": auc, "scored": scored}
 
 
 def train_attack_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +40,21 @@ def train_attack_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(r["n_train"], r["n_test"], r["auc"])], "n_train bigint, n_test bigint, auc double")
 
 
+def alerts_by_family(scored: DataFrame) -> DataFrame:
+    """Flows and alerts (attack score of one half or more) for each source, family and true class."""
+    return (
+        scored.groupBy("source_dataset", "attack_family", "binary_label")
+        .agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("predicted") == 1).alias("n_alerts"))
+        .withColumn("alert_pct", F.lit(100.0) * F.col("n_alerts") / F.col("n_test"))
+    )
+
+
+def detection_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which attacks the trained classifier finds or misses among held-out flows, false alarms included."""
+    u = unified_materialized(FlowTables(spark, tables_dir), seeds=(42, ml.SPLIT_SEED))
+    return alerts_by_family(train_classifier(u, scratch_path(spark, "attack_classifier"))["scored"])
+
+
 def score_stream(spark: SparkSession, stream: DataFrame, specs, model_path: str, out_path: str, checkpoint: str) -> str:
     """Append attack scores of every landable message (retries included) to ``out_path``."""
     from pyspark.ml import PipelineModel

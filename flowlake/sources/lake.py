@@ -39,6 +39,17 @@ def land_parquet(
     return None
 
 
+def organize_by_file(raw: DataFrame, path: str) -> None:
+    """Write raw rows to the new folder ``path`` with a folder for each source file: ``capture=name-<file>``,
+    or ``capture=unnamed`` for rows without one.
+
+    Small parts of a file are merged before the write; a file too large for one task is split over several.
+    """
+    name = F.coalesce(F.concat(F.lit("name-"), "_source_file"), F.lit("unnamed"))
+    rows = raw.withColumn("capture", name).hint("rebalance", "capture")
+    rows.write.partitionBy("capture").option("compression", "snappy").parquet(path)
+
+
 def ancestors(path_col: str = "path") -> F.Column:
     """Every ancestor folder of a path ('/a/b/c.parquet' -> ['/a/b', '/a'])."""
     parts = F.split(F.col(path_col), "/")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlake.plans import lake, prepare, quality, reports, streams
+from flowlake.plans import analysis, lake, prepare, quality, reports, streams
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -28,6 +28,8 @@ CASES = [
     (quality.host_pair_summary, quality.HOST_PAIR_SUMMARY_SQL),
     (quality.capture_hour_profile, quality.CAPTURE_HOUR_PROFILE_SQL),
     (quality.file_class_mix, quality.FILE_CLASS_MIX_SQL),
+    (analysis.label_conflicts, analysis.LABEL_CONFLICTS_SQL),
+    (analysis.source_feature_shift, analysis.SOURCE_FEATURE_SHIFT_SQL),
     (lake.message_rejects, lake.MESSAGE_REJECTS_SQL),
     (lake.message_field_coverage, lake.MESSAGE_FIELD_COVERAGE_SQL),
     (lake.validate_lake, lake.VALIDATE_LAKE_SQL),

@@ -25,7 +25,7 @@ from flowlake.session import materialize
 MAX_BITS = 3
 BLOCK_BITS = 16
 MIN_SIMILARITY = 0.8
-FEW_EDITS = 64
+FEW_EDITS = (64,)
 
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
@@ -37,23 +37,29 @@ def normalised_lines(docs: DataFrame) -> DataFrame:
     return lines.where("line != ''").withColumn("node", F.xxhash64("line"))
 
 
-def line_signs(lines: DataFrame) -> DataFrame:
-    """``node, sign``: each bit of a fingerprint is the majority of that bit in the hashes of the line's pairs of
-    neighbouring words. (Single words would not do: the few most frequent ones would decide most bits.)
+def _majority(lane: int) -> Column:
+    """Each bit that more than half of the numbers in column ``pairs`` have.
 
-    Two bits are counted in each sum, one in either half. A line that occurs often counts its pairs as often,
-    which leaves the majorities as they are.
+    A sum counts one bit in each lane of ``lane`` bits. Lanes start so far below a power of two that a majority
+    reaches it. That holds for fewer than ``2 ** (lane - 1) - 1`` numbers.
     """
-    lines = lines.select("node", F.split("line", " ").alias("w"))
-    pairs = "transform(sequence(0, greatest(size(w) - 2, 0)), k -> xxhash64(w[k], get(w, k + 1)))"
-    words = lines.select("node", F.explode(F.expr(pairs)).alias("hash"))
-    ones = [F.sum(F.expr(f"shiftrightunsigned(hash, {k}) & 4294967297L")).alias(f"ones_{k}") for k in range(32)]
-    counted = words.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *ones)
+    ones = sum(1 << at for at in range(0, 64, lane))
+    start = F.expr(f"({(1 << (lane - 2)) - 1} - size(pairs) div 2) * {ones}L")
+    bits = lambda number, at: F.shiftrightunsigned(number, at).bitwiseAND(F.lit(ones))
     sign = F.lit(0).cast("long")
-    for k in range(32):
-        for half, at in ((f"ones_{k} & 4294967295L", k), (f"shiftrightunsigned(ones_{k}, 32)", k + 32)):
-            sign = sign.bitwiseOR(F.expr(f"if(2 * ({half}) > n, shiftleft(1L, {at}), 0L)"))
-    return counted.select("node", sign.alias("sign"))
+    for k in range(lane):
+        count = F.aggregate("pairs", start, lambda n, h: n + bits(h, k))
+        sign = sign.bitwiseOR(F.shiftleft(bits(count, lane - 2), k))
+    return sign
+
+
+def with_signs(lines: DataFrame) -> DataFrame:
+    """Add ``sign``: each bit of a fingerprint is the majority of that bit in the hashes of the line's pairs of
+    neighbouring words. (Single words would not do: the few most frequent ones would decide most bits.)
+    """
+    pairs = "transform(sequence(0, greatest(size(w) - 2, 0)), k -> xxhash64(w[k], get(w, k + 1)))"
+    x = lines.withColumn("w", F.split("line", " ")).withColumn("pairs", F.expr(pairs))
+    return x.withColumn("sign", F.when(F.size("pairs") < 127, _majority(8)).otherwise(_majority(32))).drop("w", "pairs")
 
 
 def _close(a: Column, b: Column) -> Column:
@@ -62,8 +68,8 @@ def _close(a: Column, b: Column) -> Column:
 
 def line_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, group, kept`` for every line with a word."""
-    lines = materialize(normalised_lines(docs), "lines")
-    signs = materialize(line_signs(lines), "line_signs")
+    lines = materialize(with_signs(normalised_lines(docs)), "lines")
+    signs = materialize(lines.select("node", "sign").distinct(), "line_signs")
     blocks = [F.expr(f"{k} * 65536L + (shiftrightunsigned(sign, {k * BLOCK_BITS}) & 65535)") for k in range(64 // BLOCK_BITS)]
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -73,9 +79,9 @@ def line_groups(docs: DataFrame) -> DataFrame:
         texts = materialize(texts, "line_texts")
         x = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         edits = f"cast(floor({1 - MIN_SIMILARITY:.3f} * greatest(char_length(line_a), char_length(line_b))) as int)"
-        # The cost grows with the limit, and most near lines differ by few edits: the full limit is for the rest.
-        few = f"levenshtein(line_a, line_b, least({edits}, {FEW_EDITS})) >= 0"
-        return x.where(F.expr(f"{few} or levenshtein(line_a, line_b, {edits}) >= 0")).select("a", "b")
+        # The cost grows with the limit, and most near lines differ by few edits: higher limits are for the rest.
+        limits = [*(f"least({edits}, {few})" for few in FEW_EDITS), edits]
+        return x.where(F.expr(" or ".join(f"levenshtein(line_a, line_b, {n}) >= 0" for n in limits))).select("a", "b")
 
     near = near_groups(signs.select(F.explode(F.array(*blocks)).alias("key"), "node", "sign"), _close, similar)
     places = lines.select("doc_id", "line_no", "node").join(materialize(near, "line_groups"), "node", "left")

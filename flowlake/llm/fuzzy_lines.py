@@ -25,7 +25,7 @@ from flowlake.session import materialize
 MAX_BITS = 3
 BLOCK_BITS = 16
 MIN_SIMILARITY = 0.8
-FEW_EDITS = (64,)
+FEW_EDITS = (64, 512, 4096)
 
 
 def normalised_lines(docs: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ def main(argv=None) -> int:
     prep.add_argument("--fraction", type=float, default=1.5)
     prep.add_argument("--seed", type=int, default=42)
 
+    again = sub.add_parser("refresh", help="prepare again under one folder; the new results replace the old ones")
+    again.add_argument("--unsw", required=True)
+    again.add_argument("--cic", required=True)
+    again.add_argument("--root", required=True)
+
     helps = {
         "publish": "CSV exports -> keyed JSON messages on the dataset topics",
         "ingest": "topics -> raw lake folders (checkpointed stream)",
@@ -97,6 +102,10 @@ def main(argv=None) -> int:
             seed=args.seed, reports_dir=args.reports,
         )
         out["verify"].show(truncate=False)
+    elif args.cmd == "refresh":
+        from flowlake.plans.refresh import refresh_prepared
+
+        refresh_prepared(spark, args.unsw, args.cic, args.root)["verify"].show(truncate=False)
     elif args.cmd == "publish":
         from flowlake.plans.producer import run_publish_csv
 

@@ -57,19 +57,10 @@ def earliest_copies(df: DataFrame) -> DataFrame:
     """One row per distinct payload with the lineage of its earliest sent copy.
 
     The earliest copy has the smallest ``_ingest_ts``, ties broken by the smallest
-    ``_source_file``. ``min`` over a struct is an ordinary partial aggregate, so this stays a
-    single hash aggregate instead of a window that would gather each payload's copies together.
+    ``_source_file``. ``min`` over a struct is an ordinary partial aggregate, so no window gathers
+    each payload's copies together. Rows are grouped by the payload's digest: Spark sorts for a
+    ``min`` of strings, and so compares one short key instead of every payload column.
     """
-    payload = payload_columns(df)
-    first = F.min(F.struct("_ingest_ts", "_source_file", "_dataset")).alias("_first")
-    return (
-        df.groupBy(*payload)
-        .agg(first)
-        .select(
-            *payload,
-            F.col("_first._dataset").alias("_dataset"),
-            F.col("_first._source_file").alias("_source_file"),
-            F.col("_first._ingest_ts").alias("_ingest_ts"),
-        )
-        .select(*df.columns)
-    )
+    first = F.min(F.struct("_ingest_ts", "_source_file", "_dataset", *payload_columns(df))).alias("_first")
+    found = df.groupBy(row_digest(payload_columns(df)).alias("_payload")).agg(first)
+    return found.select("_first.*").select(*df.columns)

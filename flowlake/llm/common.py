@@ -1,11 +1,21 @@
-"""What the jobs of this package share: their input tables."""
+"""What the jobs of this package share: their input tables, and numbers for rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowlake.session import materialize
 from flowlake.sources.tables import read_table
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``row``, a number that no other row has, and ``doc``, all columns of the row.
+
+    Ids may repeat or be NULL. The numbers are written, so that they are the same each time they are read.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered_rows")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm.common import documents
+from flowlake.llm.common import documents, numbered_rows
 from flowlake.session import materialize
 from flowlake.sources.tables import read_table
 
@@ -168,8 +168,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def keep_clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaks = materialize(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    found = benchmark_passages(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
+    leaks = materialize(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

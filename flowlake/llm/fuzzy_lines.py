@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm.common import documents
+from flowlake.llm.common import documents, numbered_rows
 from flowlake.llm.linking import near_groups
 from flowlake.session import materialize
 
@@ -98,9 +98,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents with repeated lines cut from their texts; other columns stay as they are."""
-    dropped = repeated_lines(docs).where(F.size("dropped") > 0).select(F.col("doc_id").alias("_id"), "dropped")
-    packed = docs.select(F.struct("*").alias("doc")).join(dropped, F.col("doc.doc_id").eqNullSafe(F.col("_id")), "left")
+    """The documents with repeated lines cut from their texts; other columns stay as they are.
+
+    Each row is a document of its own here, whatever its doc_id.
+    """
+    rows = numbered_rows(docs)
+    found = repeated_lines(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
+    packed = rows.join(found.where(F.size("dropped") > 0).select("doc_id.row", "dropped"), "row", "left")
     left = F.expr("array_join(filter(split(doc.text, '\\n'), (line, k) -> not array_contains(dropped, k)), '\\n')")
     text = F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(left)
     return packed.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

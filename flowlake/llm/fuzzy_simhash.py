@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flowlake.llm.common import documents
+from flowlake.llm.common import documents, numbered_rows
 from flowlake.llm.golay import nearby_codewords
 from flowlake.llm.linking import near_groups
 from flowlake.session import materialize
@@ -110,9 +110,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest doc_id stays."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(materialize(copies, "near_copies"), "doc_id", "left_anti").select(docs.columns)
+    """The documents without near-duplicates: of each group one row stays, the first by doc_id, NULL ids last."""
+    rows = numbered_rows(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    places = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("place"))
+    groups = materialize(groups.join(places, "row"), "near_groups")
+    first = groups.groupBy("group").agg(F.min("place").alias("first"))
+    copies = groups.join(first, "group").where("row != first.row").select("row")
+    return rows.join(materialize(copies, "near_copies"), "row", "left_anti").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

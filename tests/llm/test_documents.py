@@ -106,10 +106,26 @@ def test_near_duplicate_documents(docs, empty):
     assert all((r.fingerprint, r.component_id) == (f"{signs[r.doc_id]:016x}", groups[r.doc_id]) for r in found)
     kept = fuzzy_simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(groups.values())
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
     assert fuzzy_simhash.near_duplicates(empty).count() == 0
 
 
+def test_rows_are_removed_one_by_one_though_ids_repeat_or_are_null(spark):
+    a, b, c, item = prose(21, 80), prose(22, 80), prose(23, 80), prose(24, 40)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, prose(25, 80))]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    assert pairs(fuzzy_simhash.keep_one_of_each(made)) == Counter([rows[0], rows[3], rows[4], rows[6]])
+
+    leaking = spark.createDataFrame([*rows, (None, item), (2, f"{item} {b}")], made.schema)
+    bench = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert pairs(decontamination.keep_clean_documents(leaking, bench)) == Counter(rows)
+
+    lines = [(None, f"{a}\n{b}"), (None, f"{c}\n{item}"), (3, f"{item}\n{a}"), (3, f"{prose(26, 30)}\n{prose(27, 30)}")]
+    left = fuzzy_lines.without_repeated_lines(spark.createDataFrame(lines, made.schema))
+    assert pairs(left) == Counter([*lines[:2], (3, ""), lines[3]])
+
+
 def test_groups_of_many_near_fingerprints_lose_no_link(spark):
     r = random.Random(5)
     signs = set()

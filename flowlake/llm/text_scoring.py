@@ -128,15 +128,14 @@ def _slice_of(context: np.ndarray, slices: int) -> np.ndarray:
     return (context * 40503 >> 4) % slices
 
 
-def _model_slices(model: DataFrame) -> Iterator[tuple[int, int, tree.Model]]:
-    slices = model.where(F.col("kind") == NODE).count() // SLICE_NODES + 1
+def _model_slices(model: DataFrame, slices: int) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
     for k in range(slices):
         mine = (F.col("context") == -1) | (F.expr(f"shiftright(context * 40503L, 4) % {slices}") == k)
         part = model.where(mine).select("kind", "key", "value").toArrow()
         kind, key, value = (part.column(i).to_numpy() for i in range(3))
         arrays = (key[kind == GRAM], value[kind == GRAM], key[kind == NODE], value[kind == NODE])
         del part, kind, key, value
-        yield k, slices, arrays
+        yield k, arrays
 
 
 def _frequent(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -171,8 +170,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n_train, share = total.n + ends, np.log10(total.n + ends + total.v + (ends > 0) + 1)
     least, frequent, frequent_n = _frequent(words)
     model = materialize(train(counts), "context_tree")
+    slices = model.where(F.col("kind") == NODE).count() // SLICE_NODES + 1
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), "*")
+    if slices > 1:  # written, so that a row has the same number in each slice
+        rows = materialize(rows, "numbered_texts")
     scores = None
-    for k, slices, arrays in _model_slices(model):
+    for k, arrays in _model_slices(model, slices):
         shared = spark.sparkContext.broadcast((arrays, frequent, frequent_n))
 
         def run(batches: Iterator[pa.RecordBatch], k=k, slices=slices, shared=shared) -> Iterator[pa.RecordBatch]:
@@ -188,23 +191,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     log = lm.log10(grams)
                 score = np.add.reduceat(log, start)
                 size = np.diff(np.append(start, len(grams)))
-                columns = [batch.column(0), batch.column(1), pa.array(size), pa.array(score)]
+                columns = [*batch.columns[:3], pa.array(size), pa.array(score)]
                 columns += _word_columns(words if k == 0 else [[]] * len(words), frequent, frequent_n)
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-        names = ["doc_id", "trained_on", "n_bytes", "score", "n_words", "n_known", "word_logs", "rare"]
+        names = ["row", "doc_id", "trained_on", "n_bytes", "score", "n_words", "n_known", "word_logs", "rare"]
         part = rows.mapInArrow(
-            run, "doc_id long, trained_on boolean, n_bytes long, score double, n_words long, n_known long, word_logs double, rare array<long>"
+            run,
+            "row long, doc_id long, trained_on boolean, n_bytes long, score double, n_words long, n_known long, word_logs double, rare array<long>",
         ).withColumn("slice", F.lit(k))
         scores = part if scores is None else scores.union(part)
-    scores = materialize(scores.withColumn("row", F.when(F.col("slice") == 0, F.monotonically_increasing_id())), "text_scores")
+    scores = materialize(scores, "text_scores")
     rare = scores.where("slice = 0").select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < least), "key")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     out = scores.where("slice = 0").drop("rare", "slice").join(rare, "row", "left")
-    if scores.where("slice > 0").limit(1).count():
-        each = F.avg("score").alias("score")  # repeated rows have equal scores
-        more = scores.where("slice > 0").groupBy("doc_id", "slice").agg(each).groupBy("doc_id").agg(F.sum("score").alias("more"))
-        out = out.join(more, "doc_id").withColumn("score", F.col("score") + F.col("more"))
+    if slices > 1:
+        more = scores.where("slice > 0").groupBy("row").agg(F.sum("score").alias("more"))
+        out = out.join(more, "row").withColumn("score", F.col("score") + F.col("more"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     end = float(np.log10(ends + 1))
     return out.select(

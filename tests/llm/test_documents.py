@@ -245,16 +245,20 @@ def test_scores_follow_context_tree_weighting(spark):
         assert (found[k].n_tokens, found[k].n_known) == (len(words), sum(counts[w] > 0 for w in words))
 
 
-def test_scores_in_slices_equal_those_in_one(docs, empty, monkeypatch):
+def test_scores_in_slices_equal_those_in_one(spark, docs, empty, monkeypatch):
+    unnamed = [(None, prose(31, 50)), (None, prose(32, 9)), (7, prose(33, 70)), (7, None)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(unnamed, "doc_id long, text string"))
     rule = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     assert zlib.crc32(b"5") % 7 != 2
-    whole = {r.doc_id: r for r in text_scoring.score_texts(docs, rule).collect()}
+    in_order = lambda: sorted(text_scoring.score_texts(docs, rule).collect(), key=lambda r: (r.doc_id or -1, r.n_tokens, r.score))
+    whole = in_order()
     monkeypatch.setattr(text_scoring, "SLICE_NODES", 40_000)
     monkeypatch.setattr(text_scoring, "FREQUENT_WORDS", 50)
-    for r in text_scoring.score_texts(docs, rule).collect():
-        assert r.score == pytest.approx(whole[r.doc_id].score, rel=1e-6)
-        assert r.base_score == pytest.approx(whole[r.doc_id].base_score)
-        assert r.n_known == whole[r.doc_id].n_known
+    for r, one in zip(in_order(), whole, strict=True):
+        assert (r.doc_id, r.n_tokens, r.n_known) == (one.doc_id, one.n_tokens, one.n_known)
+        assert r.score == pytest.approx(one.score, rel=1e-6)
+        assert r.base_score == pytest.approx(one.base_score)
+    assert len(whole) == docs.count()
     assert text_scoring.score_texts(empty, F.lit(True)).count() == 0
 
 

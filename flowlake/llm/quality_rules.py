@@ -1,9 +1,14 @@
 """Quality rules whose cut-offs follow the data: quantile sketches per language and source.
 
 Every document is measured with built-in functions (``measure_texts``). For each language and source
-a KLL quantile sketch summarises each measure; sketches of small groups are replaced by the merged
-sketch of their language, and those of small languages by the merged sketch of all documents. Fences
-around the middle of each distribution then decide which documents stay (``judge``).
+a KLL quantile sketch summarises each measure; merged sketches do so for each language and for all
+documents. Fences around the middle of each distribution then decide which documents stay (``judge``).
+
+A fence must hold though a large part of a source is junk. It therefore has two forms: a strict one around
+the median, whose spread is that of the narrower half of the middle, so that junk on one side doesn't widen
+it; and a loose one beyond the outer quartiles. A source gets its loose fence as far as the fence of its
+language allows, and its strict one at least; a language is bounded by all documents in the same way. Small
+groups take the fence of their language, and small languages that of all documents.
 
 Defined results for odd input: a NULL or blank text has no words and fails the base rules; NULL
 languages and sources form groups of their own; repeated rows are judged alike, each on its own; an
@@ -22,11 +27,11 @@ from flowlake.session import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-#: Measure -> (how far beyond the quartiles the fence lies, in quartile distances, and at least by how much).
+#: Measure -> (how far beyond the middle the fence lies, in quartile distances, and at least by how much).
 FENCES = {
-    "symbols_per_word": (12.0, 0.10),
-    "dup_line_share": (12.0, 0.34),
-    "repeat_share": (12.0, 0.34),
+    "symbols_per_word": (3.0, 0.10),
+    "dup_line_share": (3.0, 0.34),
+    "repeat_share": (3.0, 0.34),
     "chars_per_word": (12.0, 2.0),
 }
 TWO_SIDED = {"chars_per_word"}
@@ -81,7 +86,7 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source",
     """One row per language and source: ``<measure>_low`` and ``<measure>_high``.
 
     Documents that fail the base rules don't shape the fences. A group of fewer than ``min_docs``
-    documents takes the merged sketch of its language, or of everything if that is small too.
+    documents has no fence of its own.
     """
     sketch = [F.kll_sketch_agg_double(m).alias(m) for m in FENCES]
     merge = lambda tag: [F.kll_merge_agg_double(m).alias(f"{m}_{tag}") for m in FENCES]
@@ -97,10 +102,15 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source",
     x = x.join(langs, F.col("_lang").eqNullSafe(F.col("_l")), "left").join(F.broadcast(every), how="left")
     out = []
     for m, (reach, least) in FENCES.items():
-        pick = F.when(F.col("_docs") >= min_docs, F.col(m)).when(F.col("_lang_docs") >= min_docs, F.col(f"{m}_lang"))
-        at = lambda q, s=pick.otherwise(F.col(f"{m}_all")): F.kll_sketch_get_quantile_double(s, F.lit(q))
-        beyond = F.greatest(reach * (at(0.75) - at(0.25)), F.lit(least))
-        out += [(at(0.25) - beyond).alias(f"{m}_low"), (at(0.75) + beyond).alias(f"{m}_high")]
+        low = high = F.lit(None).cast("double")
+        sketches = [F.col(f"{m}_all"), F.when(F.col("_lang_docs") >= min_docs, F.col(f"{m}_lang")), F.when(F.col("_docs") >= min_docs, F.col(m))]
+        for k, s in enumerate(sketches):  # each bounds the next; greatest and least skip the NULLs of small groups
+            q1, q2, q3 = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for q in (0.25, 0.5, 0.75))
+            strict = F.greatest(2 * reach * F.least(q2 - q1, q3 - q2), F.lit(least))
+            loose = F.greatest(reach * (q3 - q1), F.lit(least))
+            low = F.least(q2 - strict, F.greatest(q1 - loose, low)) if k else q2 - strict
+            high = F.greatest(q2 + strict, F.least(q3 + loose, high)) if k else q2 + strict
+        out += [low.alias(f"{m}_low"), high.alias(f"{m}_high")]
     return x.select("_lang", "_source", *out)
 
 

@@ -61,6 +61,16 @@ def test_quality_rules_keep_usual_documents_and_columns(spark, docs, empty):
     assert quality_rules.keep_good_documents(empty).count() == 0
 
 
+def test_quality_rules_hold_in_a_source_that_is_one_third_junk(spark):
+    junk = lambda k: " ".join(f"#{w}$%" for w in prose(k, 80).split())
+    rich = lambda k: " ".join(w + "&" * (j % 2) for j, w in enumerate(prose(k, 80).split()))  # symbols are usual in this source
+    rows = [(k, junk(k) if k % 3 == 0 else prose(k, 80), "xx", "mixed") for k in range(450)]
+    more = [(k, prose(k, 80), "xx", "plain") for k in range(450, 1100)] + [(k, rich(k), "xx", "rich") for k in range(1100, 1350)]
+    for made in (rows, rows + more):
+        kept = quality_rules.keep_good_documents(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"))
+        assert sorted(r.doc_id for r in kept.collect()) == [r[0] for r in made if r[3] != "mixed" or r[0] % 3]
+
+
 def test_words_that_differ_in_a_bit_share_a_codeword():
     r = np.random.default_rng(3)
     word = r.integers(0, 1 << 23, 500)

@@ -4,10 +4,10 @@ Sources take turns in blocks of documents. With weight w, block i of a source is
 and due at ceil((i + 1) / w); of the released blocks the one due first comes next. No source is then ever a
 whole block ahead of or behind its weight, at any point of the mix.
 
-Weights are rounded to whole turns in a round of fixed length. The schedule repeats every round, so one
-round is planned from the weights alone and every document finds its place by arithmetic: its number
-within its source gives block, round and turn. Numbers come from counts of hashed buckets, so a source
-that holds most of the documents is never gathered in one task.
+The blocks of the whole mix are planned from the exact weights, so nothing adds up over a long mix and a tiny
+source gets no more than its due. The plan is made and written in parts of bounded size, and every document
+finds its place by its number within its source. Numbers come from counts of hashed buckets, so a source that
+holds most of the documents is never gathered in one task.
 
 The mix ends once every source has been seen whole. Sources that run out earlier start again, so all
 documents occur and the weights hold from the first block to the last.
@@ -18,8 +18,14 @@ and empty texts are documents like any other; an empty table gives an empty mix.
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import reduce
+from heapq import heappop, heappush, heapreplace
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,34 +36,45 @@ BLOCK_DOCS = 16
 SMOOTHING = 0.7
 BUCKET_DOCS = 20_000
 MAX_SOURCES = 10_000
-
-
-def turns_per_round(weights: list[float], length: int) -> list[int]:
-    """Whole turns in proportion to the weights, one at least, that add up to ``length``."""
-    spare, total = length - len(weights), sum(weights)
-    exact = [w / total * length for w in weights]
-    turns = [max(1, int(x)) for x in exact]
-    order = sorted(range(len(weights)), key=lambda s: exact[s] - turns[s], reverse=True)
-    while spare >= 0 and (missing := length - sum(turns)):
-        for s in order[: abs(missing)] if missing > 0 else [s for s in reversed(order) if turns[s] > 1][:-missing]:
-            turns[s] += 1 if missing > 0 else -1
-    return turns
-
-
-def round_plan(turns: list[int]) -> list[tuple[int, int, int]]:
-    """(source, block, slot) for one round: earliest deadline first among the released blocks."""
-    length = sum(turns)
-    released: dict[int, list[tuple[int, int, int]]] = {}
-    for s, n in enumerate(turns):
-        for i in range(n):
-            released.setdefault(i * length // n, []).append((-(-(i + 1) * length // n), s, i))
-    ready, plan = [], []
-    for slot in range(length):
-        for block in released.get(slot, ()):
-            heappush(ready, block)
-        due, s, i = heappop(ready)
-        plan.append((s, i, slot))
-    return plan
+PLAN_BLOCKS = 4_000_000
+
+
+def mix_plan(weights: list[float], blocks: list[int]) -> Iterator[int]:
+    """The source of each block of the mix in order, until source s has had ``blocks[s]`` blocks for every s."""
+    exact = [Fraction(str(float(w))) for w in weights]  # 0.3 is three tenths
+    if any(w <= 0 for w in exact):
+        raise ValueError("weights must be above zero: a source without turns would be dropped")
+    apart = [(sum(exact) / w).as_integer_ratio() for w in exact]
+    future = [(0, s, 0) for s in range(len(weights))]
+    ready: list[tuple[int, int]] = []
+    left, missing, slot = list(blocks), len(blocks), 0
+    while missing:
+        while future[0][0] <= slot:
+            _, s, i = future[0]
+            slots, turns = apart[s]
+            heapreplace(future, ((i + 1) * slots // turns, s, i + 1))
+            heappush(ready, (-(-(i + 1) * slots // turns), s))
+        _, s = heappop(ready)
+        yield s
+        slot += 1
+        left[s] -= 1
+        missing -= left[s] == 0
+
+
+def _planned(spark: SparkSession, weights: list[float], blocks: list[int]) -> tuple[DataFrame, list[int]]:
+    """``source_no, _block, block``: where each block of a source goes; and how many blocks each source gets."""
+    plan, done, parts, start = mix_plan(weights, blocks), np.zeros(len(blocks), np.int64), [], 0
+    while not parts or len(source):
+        source = np.fromiter(islice(plan, PLAN_BLOCKS), np.int32)
+        order = np.argsort(source, kind="stable")
+        count = np.bincount(source, minlength=len(blocks))
+        number = np.empty(len(source), np.int64)
+        number[order] = np.arange(len(source)) + np.repeat(done - np.cumsum(count) + count, count)
+        columns = {"source_no": source, "_block": number, "block": np.arange(start, start + len(source))}
+        if len(source) or not parts:
+            parts.append(materialize(spark.createDataFrame(pa.table(columns)), "mix_plan"))
+        done, start = done + count, start + len(source)
+    return reduce(DataFrame.union, parts), done.tolist()
 
 
 def _numbered(docs: DataFrame, sources: DataFrame, n_docs: int) -> DataFrame:
@@ -89,25 +106,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         raise ValueError(f"more than {MAX_SOURCES} sources: mix groups of sources instead")
     counts = sorted(counts, key=lambda r: (r["source"] is not None, r["source"]))
     share = [weights[r["source"]] if weights else r["count"] ** SMOOTHING for r in counts]
-    length = max(1000, 10 * len(counts)) if counts else 0
-    turns = turns_per_round(share, length)
-    plan = round_plan(turns)
-    slots: list[list[int]] = [[] for _ in counts]
-    for s, _, slot in plan:
-        slots[s].append(slot)
-    place = lambda s, i: i // turns[s] * length + slots[s][i % turns[s]]
-    end = max((place(s, -(-r["count"] // block_docs) - 1) + 1 for s, r in enumerate(counts)), default=0)
-    rows = []
-    for s, r in enumerate(counts):
-        blocks = end // length * turns[s] + sum(slot < end % length for slot in slots[s])
-        rows.append((r["source"], s, r["count"], turns[s], blocks * block_docs))
-    sources = spark.createDataFrame(rows, "_source string, source_no int, docs long, turns int, places long")
+    plan, blocks = _planned(spark, share, [-(-r["count"] // block_docs) for r in counts])
+    rows = [(r["source"], s, r["count"], blocks[s] * block_docs) for s, r in enumerate(counts)]
+    sources = spark.createDataFrame(rows, "_source string, source_no int, docs long, places long")
     numbered = _numbered(docs, sources, sum(r["count"] for r in counts))
-    turn = F.broadcast(spark.createDataFrame(plan, "source_no int, turn long, slot long"))
     x = numbered.withColumn("epoch", F.explode(F.expr("sequence(0L, (places - 1 - number) div docs)")))
     x = x.withColumn("_at", F.col("number") + F.col("epoch") * F.col("docs")).withColumn("_block", F.expr(f"_at div {block_docs}"))
-    x = x.withColumn("turn", F.expr("_block % turns")).join(turn, ["source_no", "turn"])
-    x = x.withColumn("block", F.expr(f"_block div turns * {length} + slot"))
+    x = x.join(plan, ["source_no", "_block"])
     return x.select((F.col("block") * block_docs + F.col("_at") % block_docs).alias("position"), "block", "epoch", *docs.columns)
 
 

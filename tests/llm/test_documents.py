@@ -187,6 +187,21 @@ def test_mix_stays_within_a_block_of_the_weights(spark, docs, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_long_mix_of_uneven_weights_stays_within_a_block(spark, monkeypatch):
+    weights = [0.02687, 0.00007, 0.61306, 0.36]
+    plan = np.fromiter(source_mix.mix_plan(weights, [1000, 2, 20_000, 9000]), int)
+    for s, weight in enumerate(weights):
+        ahead = np.cumsum(plan == s) - weight * np.arange(1, len(plan) + 1)
+        assert abs(ahead).max() < 1
+    monkeypatch.setattr(source_mix, "PLAN_BLOCKS", 1000)
+    made = spark.range(6003).selectExpr("id as doc_id", "if(id < 3, 'tiny', if(id < 1700, 'b', 'a')) as source")
+    weights = {"tiny": 0.0005, "b": 0.2995, "a": 0.7}
+    mixed = source_mix.mix_sources(made, weights, block_docs=1).orderBy("position").toPandas()
+    assert list(mixed.position) == list(range(len(mixed))) and mixed.doc_id.nunique() == 6003
+    for source, weight in weights.items():
+        assert abs(np.cumsum(mixed.source == source) - weight * np.arange(1, len(mixed) + 1)).max() < 1
+
+
 def test_shards_have_equal_sizes_though_one_key_holds_most(spark, empty):
     r = random.Random(7)
     rows = [(1 if k < 900 else r.getrandbits(60), k, r.randint(1, 50)) for k in range(2000)]

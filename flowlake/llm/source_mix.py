@@ -117,9 +117,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The documents as often as the mix has them, columns unchanged, each output file in the order of the mix."""
+    """The documents as often as the mix has them, columns unchanged; written files follow each other in its order."""
     packed = docs.select("doc_id", "source", F.struct("*").alias("doc"))
-    return mix_sources(packed, weights).sortWithinPartitions("position").select("doc.*")
+    return mix_sources(packed, weights).repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -202,6 +204,22 @@ def test_long_mix_of_uneven_weights_stays_within_a_block(spark, monkeypatch):
         assert abs(np.cumsum(mixed.source == source) - weight * np.arange(1, len(mixed) + 1)).max() < 1
 
 
+def test_written_files_follow_the_order_of_the_mix(spark, workdir):
+    made = spark.range(4000).selectExpr("id as doc_id", "if(id < 2800, 'a', 'b') as source")
+    weights = {"a": 0.6, "b": 0.4}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        source_mix.in_mixed_order(made, weights).write.parquet(f"{workdir}/mix")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(Path(workdir, "mix").glob("part-*.parquet"))
+    sources = np.concatenate([pq.read_table(f)["source"].to_numpy(zero_copy_only=False) for f in files])
+    assert len(files) > 1
+    for source, weight in weights.items():
+        ahead = np.cumsum(sources == source)[15::16] / 16 - weight * np.arange(1, len(sources) // 16 + 1)
+        assert abs(ahead).max() < 1
+
+
 def test_shards_have_equal_sizes_though_one_key_holds_most(spark, empty):
     r = random.Random(7)
     rows = [(1 if k < 900 else r.getrandbits(60), k, r.randint(1, 50)) for k in range(2000)]

@@ -7,16 +7,21 @@ runs with a checkpoint and a drain trigger, then returns its durable result read
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.operators import reports
 from flowlake.plans.common import FlowTables
+from flowlake.plans.producer import load_parsed, run_timestamp_ms
 from flowlake.session import scratch_path
+from flowlake.sources.csv_lines import existing_paths, parse_lines
+from flowlake.sources.tables import read_lake
 from flowlake.sources.transport import ParquetTopics
-from flowlake.specs import UNIFIED_COLS, specs_from_table
+from flowlake.specs import LINEAGE_COLS, UNIFIED_COLS, specs_from_table
 from flowlake.streaming import flows
-from flowlake.streaming.ingest import batch_null_profile, read_landed, run_ingest
+from flowlake.streaming.ingest import batch_null_profile, read_messages, run_ingest
 from flowlake.streaming.sinks import BatchLog, SnapshotTable, UpsertLog, run_stream
 from flowlake.sources import messages as msg
 
@@ -42,15 +47,42 @@ def _specs(spark: SparkSession, tables_dir: str):
 
 
 def ingest_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consumer over both topics: landed messages per dataset folder, read back."""
+    """The consumer over both topics: every landed message with its offset and members."""
     specs = _specs(spark, tables_dir)
     work = scratch_path(spark, "ingest")
     lake_paths = {s.name: f"{work}/lake/{s.name}" for s in specs}
     run_ingest(
         spark, message_source(tables_dir, spark), specs, lake_paths, f"{work}/checkpoints",
-        f"{work}/quarantine", profile_path=f"{work}/null_profile",
+        f"{work}/quarantine", profile_path=f"{work}/null_profile", messages_path=f"{work}/messages",
+    )
+    return read_messages(spark, f"{work}/messages")
+
+
+def shared_lake_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming consumer and a CSV backfill fill the same lake folders, which are then read as plain tables."""
+    specs = specs_from_table(FlowTables(spark, tables_dir).table("dataset_specs"), transport_only=True)
+    work = scratch_path(spark, "shared_lake")
+    run_ingest(
+        spark, message_source(tables_dir, spark), specs, {s.name: f"{work}/lake/{s.name}" for s in specs},
+        f"{work}/checkpoints", f"{work}/quarantine/messages", max_files_per_trigger=1,
+    )
+    load_parsed(
+        parse_lines(FlowTables(spark, tables_dir).table("flow_csv_lines")), specs, f"{work}/lake", f"{work}/quarantine/csv",
+        run_timestamp_ms(),
     )
-    return read_landed(spark, lake_paths)
+    return plain_rows(spark, {s.name: f"{work}/lake/{s.name}" for s in specs})
+
+
+def plain_rows(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """``dataset, source_file, fields`` of all rows of the lake folders that exist; ``fields`` has no NULL values."""
+    found = []
+    for name, folder in folders.items():
+        if existing_paths(spark, [folder]):
+            rows = read_lake(spark, folder)
+            pairs = [x for c in rows.columns if c not in LINEAGE_COLS for x in (F.lit(c), F.col(f"`{c.replace('`', '``')}`"))]
+            fields = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+            found.append(rows.select(F.lit(name).alias("dataset"), F.col("_source_file").alias("source_file"), fields.alias("fields")))
+    return reduce(DataFrame.union, found)
 
 
 def landed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

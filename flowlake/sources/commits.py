@@ -21,7 +21,7 @@ def _files(spark: SparkSession, path: str):
     return jvm, where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_once(df: DataFrame, folder: str) -> bool:
+def write_once(df: DataFrame, folder: str, **options) -> bool:
     """Write ``df`` as the new Parquet folder ``folder``; False, without any work, if the folder exists.
 
     The rows are written beside it under a name that readers skip, and appear by one atomic rename.
@@ -31,7 +31,7 @@ def write_once(df: DataFrame, folder: str) -> bool:
     if fs.exists(target):
         return False
     draft = f"{folder.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(draft)
+    df.write.options(**options).parquet(draft)
     return _renamed(spark, fs, jvm.org.apache.hadoop.fs.Path(draft), target)
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_ROWS_PER_FILE = 50_000
-
+from flowlake.sources.landing import MAX_ROWS_PER_FILE, land_once, stream_id
 
 def land_parquet(
     df: DataFrame,
@@ -17,25 +16,20 @@ def land_parquet(
 ):
     """Append rows to a lake folder as Snappy Parquet, at most ``max_rows`` rows per file.
 
-    A batch DataFrame is appended in one job (an empty one writes no data file). A streaming
-    DataFrame needs ``checkpoint``: Spark's file sink then lands every micro-batch exactly once
-    and a restart continues where it stopped; the started query is returned.
+    A batch DataFrame is appended in one job. A streaming DataFrame needs ``checkpoint``: every
+    micro-batch then lands exactly once and a restart continues where it stopped; the started query
+    is returned. Both may fill one folder (see ``sources.landing``).
     """
     if df.isStreaming:
         if not checkpoint:
             raise ValueError("landing a stream needs a checkpoint folder")
         from flowlake.streaming.sinks import run_stream
 
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("checkpointLocation", checkpoint)
-            .option("compression", "snappy")
-            .option("maxRecordsPerFile", str(max_rows))
-            .outputMode("append")
-        )
-        return run_stream(writer, drain)
-    df.write.mode("append").option("compression", "snappy").option("maxRecordsPerFile", max_rows).parquet(path)
+        def land(batch: DataFrame, batch_id: int) -> None:
+            land_once(batch, path, f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}", max_rows)
+
+        return run_stream(df.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), drain)
+    land_once(df, path, max_rows=max_rows)
     return None
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowlake.specs import LINEAGE_COLS, DatasetSpec, spec_for
+from flowlake.specs import LINEAGE_COLS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,32 +16,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_lake(spark: SparkSession, path: str, merge_schema: bool = True, spec: DatasetSpec | None = None) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Scan a raw lake folder.
 
     Files written at different times may carry different column sets (a batch that lacked a
     member wrote no column for it), so schemas are merged and a missing column reads as NULL.
-    A folder landed by the streaming consumer holds one decoded message per row (``fields`` map);
-    it is flattened into one string column per member name plus the lineage columns.
+    Lineage columns come last.
     """
     df = spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
-    if "fields" in df.columns and dict(df.dtypes)["fields"].startswith("map"):
-        if spec is None:
-            names = [r["dataset"] for r in df.select("dataset").distinct().collect()]
-            if len(names) != 1:
-                raise ValueError(f"landed folder {path} holds datasets {names}; pass its spec")
-            spec = spec_for(names[0])
-        return flatten_landed(df, spec)
-    return df
-
-
-def flatten_landed(landed: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Landed messages (``fields`` map) -> one string column for every member that occurs (missing from a
-    message: NULL), the columns of ``spec`` first, then the lineage columns."""
-    from flowlake.sources.messages import lake_fields, raw_row
-
-    members = landed.select(lake_fields(F.col("fields"), spec).alias("fields"))
-    names = {r[0] for r in members.select(F.explode(F.map_keys("fields"))).distinct().collect()}
-    more = [F.col("fields")[n].alias(n) for n in sorted(names - {*spec.columns, *LINEAGE_COLS})]
-    row = raw_row(F.col("fields"), spec)
-    return members.select(*row[: len(spec.columns)], *more, *row[len(spec.columns) :])
+    lineage = [c for c in LINEAGE_COLS if c in df.columns]
+    return df.select(*[df[f"`{c.replace('`', '``')}`"] for c in df.columns if c not in lineage], *lineage)

@@ -8,9 +8,11 @@ from flowlake.operators.features import add_features
 from flowlake.plans.producer import messages_from_rows, write_lake_folders
 from flowlake.sources import commits
 from flowlake.sources.csv_lines import parse_lines
+from flowlake.sources.landing import land_once
 from flowlake.sources.messages import decode, lake_fields
 from flowlake.sources.tables import read_lake
 from flowlake.specs import CIC, UNSW, specs_from_table
+from flowlake.streaming.ingest import landed_rows
 from flowlake.streaming.sinks import UpsertLog
 
 
@@ -27,6 +29,11 @@ from flowlake.streaming.sinks import UpsertLog
         ('{"a":', False),
         ("[1]", False),
         ("3", False),
+        ('{"a":NaN}', False),
+        ('{"a":-Infinity}', False),
+        ('{"a":01}', False),
+        ('{5:"a"}', False),
+        ('{"a":5 6}', False),
         (None, False),
     ],
 )
@@ -36,6 +43,20 @@ def test_only_whole_json_objects_land(spark, value, landable):
     assert (row.fields is not None) is landable
 
 
+@pytest.mark.parametrize(
+    "value, fields",
+    [
+        ('{"a":1.50,"b":1e5,"c":0.10,"d":-0,"e": 7 }', {"a": "1.50", "b": "1e5", "c": "0.10", "d": "-0", "e": "7"}),
+        (r'{"a":"1.50, \"2.0\": 3","b":true,"c":null}', {"a": '1.50, "2.0": 3', "b": "true", "c": None}),
+        ('{"a":{"b":[1.0,"2.0"]},"n":' + "9" * 40 + "}", {"a": '{"b":[1.0,"2.0"]}', "n": "9" * 40}),
+        ('{"a":"1","b":"x","a":2.0}', {"a": "2.0", "b": "x"}),
+        ('{"a":"' + r"\n" * 200_000 + '","n":1.0}', {"a": "\n" * 200_000, "n": "1.0"}),
+    ],
+)
+def test_members_keep_their_text(spark, value, fields):
+    assert decode(spark.createDataFrame([(value,)], "value string")).first().fields == fields
+
+
 def test_names_that_become_equal_keep_the_last_value(spark):
     fields = F.from_json(F.lit('{"Flow Bytes/s":"1","x":null,"flow_bytes_s":"2"}'), "map<string,string>")
     assert spark.range(1).select(lake_fields(fields, CIC)).first()[0] == {"x": None, "flow_bytes_s": "2"}
@@ -43,9 +64,9 @@ def test_names_that_become_equal_keep_the_last_value(spark):
 
 def test_landed_members_outside_the_spec_become_columns(spark, workdir):
     path = f"{workdir}/landed"
-    rows = [("unsw", {"srcip": "10.0.0.1", "swin": n, "_dataset": "unsw"}) for n in ("1", "2", "3")]
-    spark.createDataFrame(rows, "dataset string, fields map<string,string>").write.parquet(path)
-    lake = read_lake(spark, path, spec=UNSW)
+    values = [(f'{{"srcip":"10.0.0.1","swin":"{n}","_dataset":"unsw"}}',) for n in (1, 2, 3)]
+    land_once(landed_rows(decode(spark.createDataFrame(values, "value string")), UNSW), path)
+    lake = read_lake(spark, path)
     assert sorted(r.swin for r in lake.collect()) == ["1", "2", "3"]
     assert lake.columns[-3:] == ["_dataset", "_source_file", "_ingest_ts"]
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from flowlake.plans import streams
 from flowlake.sources.transport import ParquetTopics
 from flowlake.specs import DEFAULT_SPECS
-from flowlake.streaming.ingest import read_landed, run_ingest
+from flowlake.streaming.ingest import read_messages, run_ingest
 from tests import flow_reference as ref
 from tests.helpers import rows_of
 
@@ -33,13 +33,16 @@ def test_restart_adds_nothing_and_new_input_lands_once(spark, sf001, workdir):
     first.write.parquet(f"{workdir}/topics/a")
     lake = {s.name: f"{workdir}/lake/{s.name}" for s in DEFAULT_SPECS}
     args = (spark, topics, DEFAULT_SPECS, lake, f"{workdir}/ckpt", f"{workdir}/quarantine")
-    run_ingest(*args)
-    n1 = read_landed(spark, lake).count()
-    run_ingest(*args)
-    assert read_landed(spark, lake).count() == n1
+    kept = {"messages_path": f"{workdir}/messages"}
+    run_ingest(*args, **kept)
+    rows = lambda: sum(spark.read.parquet(folder).count() for folder in lake.values())
+    n1 = read_messages(spark, f"{workdir}/messages").count()
+    run_ingest(*args, **kept)
+    assert read_messages(spark, f"{workdir}/messages").count() == n1 == rows()
     second.write.parquet(f"{workdir}/topics/b")
-    run_ingest(*args)
-    landed = read_landed(spark, lake)
+    run_ingest(*args, **kept)
+    landed = read_messages(spark, f"{workdir}/messages")
+    assert landed.count() == rows()
     assert landed.count() == landed.select("dataset", "partition", "offset").distinct().count()
     assert landed.count() == streams.ingest_flow_stream(spark, sf001).count()
 

@@ -27,6 +27,7 @@ from flowlake.plans.common import (
     unified_sql,
 )
 from flowlake.session import materialize, scratch_path
+from flowlake.sources.replace import Replacement, replace_table
 from flowlake.sources.tables import read_lake
 from flowlake.specs import CIC, FEATURE_COLS, UNSW, DatasetSpec
 
@@ -38,13 +39,8 @@ TRAINING_COLS = ("features", "binary_label", "source_dataset", "attack_family")
 # ---- cleaning and snapshots ------------------------------------------------------------------
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Write a snapshot to a new folder ``path`` and return it read back.
-
-    Existing folders are never removed: a rerun writes to a fresh folder (the ``(spark,
-    tables_dir)`` jobs take a new one under the checkpoint root each run).
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a snapshot to ``path``, replacing the one before, and return it read back."""
+    return replace_table(df, path)
 
 
 def _clean_snapshot(spark: SparkSession, tables_dir: str, spec: DatasetSpec) -> DataFrame:
@@ -126,9 +122,8 @@ def training_table(balanced: DataFrame) -> DataFrame:
 
 
 def write_training_set(df: DataFrame, path: str) -> DataFrame:
-    """Write the training table to a new folder ``path``; return it read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write the training table to ``path``, replacing the one before; return it read back."""
+    return replace_table(df, path)
 
 
 def verify_output(spark: SparkSession, path: str) -> DataFrame:
@@ -211,13 +206,15 @@ def run_prepare_training_set(
     """Whole preparation job (batch entry point).
 
     1. Read both raw lake folders (schemas merged across files).
-    2. Clean each dataset and overwrite its snapshot under ``stage_dir``.
+    2. Clean each dataset and write its snapshot (``clean_<dataset>`` in ``stage_dir``).
     3. Add features, union, and materialise the unified table once.
     4. Oversample attacks (``method`` "poisson" or "hash"), pack the feature vector.
-    5. Overwrite the training table at ``out_path``, read it back and check count and schema.
+    5. Write the training table (``out_path``), read it back and check count and schema.
     6. Report stage counts, class distribution before and after, dataset composition and
        feature correlation: written under ``reports_dir`` when given (small tables), logged,
        and returned with the written training set.
+    7. Put all of these in place, together. They replace the results of a run before on the same
+       paths, which are kept aside; a run that fails leaves the old results as they are.
 
     The counts behind the reports are ``observe`` metrics of the writes in steps 2-5, so they
     cost no extra pass over the data; the correlation's first pass rides on the training write
@@ -225,6 +222,9 @@ def run_prepare_training_set(
     """
     from pyspark.sql import Observation
 
+    if {p.rstrip("/") for p in (unsw_path, cic_path)} & {out_path.rstrip("/"), *(f"{stage_dir}/clean_{s.name}" for s in specs)}:
+        raise ValueError("the results would replace the raw lake")
+    new = Replacement(spark)
     raws = {s.name: read_lake(spark, p) for s, p in zip(specs, (unsw_path, cic_path))}
     keyed = method == "hash"
     bucket = f"bucket_{seed}"
@@ -233,27 +233,25 @@ def run_prepare_training_set(
         raw_obs[s.name] = Observation(f"raw_{s.name}")
         observed = raws[s.name].observe(raw_obs[s.name], F.count(F.lit(1)).alias("n_rows"))
         cleaned_rows = clean(observed, s, seeds=(seed,) if keyed else ())
-        snap = write_stage(cleaned_rows, f"{stage_dir}/clean_{s.name}")
+        snap = new.write(cleaned_rows, f"{stage_dir}/clean_{s.name}")
         stages.append(add_features(snap))
     unified_obs = Observation("unified")
     class_counts = [F.count_if(F.col("binary_label") == k).alias(f"class_{k}") for k in (0, 1)]
     source_counts = [F.count_if(F.col("source_dataset") == s.source_dataset).alias(f"source_{i}")
                      for i, s in enumerate(specs)]
-    u = materialize(
+    u = new.write(
         unify(stages, keep=(bucket,) if keyed else ()).observe(
             unified_obs, F.count(F.lit(1)).alias("n_rows"), *class_counts, *source_counts
         ),
-        "unified_flows",
-        path=f"{stage_dir}/unified",
+        f"{stage_dir}/unified",
     )
     balanced = oversample(u, fraction=fraction, method=method, seed=seed, bucket=bucket if keyed else None)
     if keyed:
         balanced = balanced.drop(bucket)
     balanced_obs = Observation("balanced")
     balanced = balanced.observe(balanced_obs, *class_counts, *reports.moment_exprs(FEATURE_COLS))
-    written = write_training_set(training_table(balanced), out_path)
-    check = verify_output(spark, out_path)
-    n_written = check.first()["n_rows"]
+    written = new.write(training_table(balanced), out_path)
+    n_written = written.count()
 
     m_raw = {name: o.get["n_rows"] for name, o in raw_obs.items()}
     m_u, m_b = unified_obs.get, balanced_obs.get
@@ -270,20 +268,24 @@ def run_prepare_training_set(
             classes(m_b), "binary_label int, label string, n_rows bigint"
         ),
         "dataset_composition": composition,
-        "feature_correlation": reports.correlation_from_moments(_unpacked(written), m_b, FEATURE_COLS),
-        "verify": check,
-        "training_set": written,
     }
+    correlation = lambda training: reports.correlation_from_moments(_unpacked(training), m_b, FEATURE_COLS)
     if n_written != sum(m_b[f"class_{k}"] for k in (0, 1)):
         raise RuntimeError(f"training table at {out_path} holds {n_written} rows, expected {m_b}")
     for stage, n in stage_rows:
         log.info("%s: %d rows", stage, n)
     log.info("training table %s: %d rows", out_path, n_written)
     if reports_dir:
-        for name in ("stage_counts", "class_distribution", "class_distribution_balanced",
-                     "dataset_composition", "feature_correlation"):
-            out[name] = write_stage(out[name].coalesce(1), f"{reports_dir}/{name}")
-    return out
+        out["feature_correlation"] = correlation(written)
+        for name, report in out.items():
+            new.write(report.coalesce(1), f"{reports_dir}/{name}")
+    new.publish()
+    written = spark.read.parquet(out_path)
+    if reports_dir:
+        out = {name: spark.read.parquet(f"{reports_dir}/{name}") for name in out}
+    else:
+        out["feature_correlation"] = correlation(written)
+    return out | {"verify": verify_output(spark, out_path), "training_set": written}
 
 
 def _unpacked(training: DataFrame) -> DataFrame:

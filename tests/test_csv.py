@@ -142,3 +142,23 @@ def test_batch_load_writes_lake_folders(spark, sf001, workdir):
         assert expected_cols | {"_dataset", "_source_file", "_ingest_ts"} == set(lake.columns)
         assert lake.where("_ingest_ts != 123").count() == 0
     assert spark.read.parquet(f"{workdir}/quarantine").count() == len(rejects)
+
+
+def test_data_lines_are_not_shuffled(spark, sf001, workdir):
+    from flowlake.sources.csv_lines import read_csv_lines
+
+    def exchanges(df):
+        return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+
+    assert not exchanges(parse_lines(spark.read.parquet(f"{sf001}/flow_csv_lines.parquet")).rows)
+    for k in range(3):
+        with open(f"{workdir}/unsw_{k}.csv", "w") as file:
+            file.write("a,b\n" + "".join(f"{k},{n}\n" for n in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")  # several splits a file
+    try:
+        lines = read_csv_lines(spark, [f"{workdir}/unsw_*.csv"])
+        assert not exchanges(lines)
+        got = {(r.source_file, r.line_number): bytes(r.line).decode() for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(f"unsw_{k}.csv", n + 2): f"{k},{n}" for k in range(3) for n in range(5000)} | {(f"unsw_{k}.csv", 1): "a,b" for k in range(3)}

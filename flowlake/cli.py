@@ -89,7 +89,7 @@ def main(argv=None) -> int:
             sp.add_argument("--quarantine", required=True)
             sp.add_argument("--lake-root")
         if name == "validate":
-            sp.add_argument("--lake-root", required=True)
+            sp.add_argument("--lake-root", help="check <root>/<dataset> instead of the specs' lake paths")
 
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"flowlake-{args.cmd}").getOrCreate()

@@ -3,8 +3,9 @@
 Attack rows (``binary_label`` 1) are treated as the minority class. Normal rows always pass
 through exactly once; each attack row is replaced by ``k`` copies.
 
-* ``method="poisson"``: ``k`` ~ Poisson(fraction) per row via ``DataFrame.sample`` with
-  replacement. Seeded, but the draw of a row depends on how the input is partitioned.
+* ``method="poisson"``: ``k`` ~ Poisson(fraction), drawn from the row's md5 bucket by the inverse of the
+  distribution, so that reruns and repartitioning give equal rows here too. For tables without a flow key
+  Spark's own sampling draws, which depends on how the input is partitioned.
 * ``method="hash"``: ``k`` = floor(fraction), plus one when the row's md5 bucket of
   ``'<seed>:' || flow_key`` falls below the fractional part. Reruns and repartitioning give
   equal rows, and the copies are produced by a generator inside the same stage (no shuffle).
@@ -40,6 +41,26 @@ def hash_copies(
     return F.when(F.col(label) == 1, F.lit(whole) + extra).otherwise(F.lit(1))
 
 
+def poisson_copies(
+    key: str | Column = "flow_key", mean: float = 1.5, seed: int = 42, label: str = "binary_label", bucket: str | None = None
+) -> Column:
+    """Copies of each row, for attack rows drawn from a Poisson distribution (1 for normal rows).
+
+    A row has more than ``k`` copies if its bucket lies beyond the distribution's share of 0 to ``k`` copies.
+    """
+    if not 0 <= mean <= 700:
+        raise ValueError("the mean number of copies must lie between 0 and 700")
+    limits, k, chance = [], 0, math.exp(-mean)
+    share = chance
+    while round(share * _BUCKETS) < _BUCKETS:
+        limits.append(round(share * _BUCKETS))
+        k, chance = k + 1, chance * mean / (k + 1)
+        share += chance
+    b = F.col(bucket) if bucket is not None else hash_bucket(seed, key)
+    copies = F.size(F.filter(F.array(*[F.lit(limit) for limit in limits]), lambda limit: b >= limit))
+    return F.when(F.col(label) == 1, copies).otherwise(F.lit(1))
+
+
 def repeat_rows(df: DataFrame, copies: Column) -> DataFrame:
     """Emit each row ``copies`` times (0 drops it). ``array_repeat`` is used because
     ``sequence(1, 0)`` is not empty."""
@@ -64,6 +85,8 @@ def oversample(
     """Rebalance ``df``: normal rows once, attack rows resampled at ``fraction``."""
     if method == "hash":
         return repeat_rows(df, hash_copies(key, fraction, seed, label, bucket))
+    if method == "poisson" and (bucket or key in df.columns):
+        return repeat_rows(df, poisson_copies(key, fraction, seed, label, bucket))
     if method == "poisson":
         normal = df.where(F.col(label) != 1)
         attack = df.where(F.col(label) == 1).sample(withReplacement=True, fraction=fraction, seed=seed)

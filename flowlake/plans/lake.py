@@ -10,7 +10,7 @@ from flowlake.plans.common import FlowTables
 from flowlake.session import scratch_path
 from flowlake.sources import messages as msg
 from flowlake.sources.csv_lines import dataset_of_file, parse_lines, row_counts
-from flowlake.sources.lake import list_files, organize_by_file, validate_files
+from flowlake.sources.lake import folder_totals, organize_by_file, validate_files, validate_totals
 from flowlake.sources.transport import ParquetTopics
 from flowlake.specs import CIC, DEFAULT_SPECS, LINEAGE_COLS, UNSW, specs_from_table
 
@@ -186,19 +186,21 @@ SELECT s.dataset, coalesce(f.n_files, 0)::BIGINT AS n_files, coalesce(f.n_bytes,
 FROM dataset_specs s LEFT JOIN f USING (dataset) LEFT JOIN c USING (dataset)"""
 
 
-def run_validate_lake(spark: SparkSession, spec_table: DataFrame, lake_root: str) -> DataFrame:
-    """Validation entry point after ingest: list the lake folders (no file is read) and count
-    the landed rows of each dataset folder."""
+def run_validate_lake(spark: SparkSession, spec_table: DataFrame, lake_root: str | None = None) -> DataFrame:
+    """Validation entry point after ingest: files and bytes of each dataset's lake folder (no file is read), and its
+    landed rows. Folders are ``lake_root/<dataset>``, or each spec's ``lake_path``."""
+    if lake_root:
+        spec_table = spec_table.withColumn("lake_path", F.concat(F.lit(f"{lake_root.rstrip('/')}/"), "dataset"))
     from flowlake.sources.csv_lines import existing_paths
     from flowlake.sources.tables import read_lake
 
-    listing = list_files(spark, lake_root)
-    parts = []
-    for r in spec_table.select("dataset", "lake_path").collect():
+    parts, specs = [], spec_table.select("dataset", "lake_path").collect()
+    totals = folder_totals(spark, [r["lake_path"] for r in specs])
+    for r in specs:
         n = read_lake(spark, r["lake_path"]).count() if existing_paths(spark, [r["lake_path"]]) else 0
         parts.append((r["dataset"], n))
     counts = spark.createDataFrame(parts, "dataset string, actual_rows bigint")
-    return validate_files(listing, spec_table, counts)
+    return validate_totals(totals, spec_table, counts)
 
 
 def organize_lake_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

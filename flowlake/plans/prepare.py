@@ -226,13 +226,12 @@ def run_prepare_training_set(
         raise ValueError("the results would replace the raw lake")
     new = Replacement(spark)
     raws = {s.name: read_lake(spark, p) for s, p in zip(specs, (unsw_path, cic_path))}
-    keyed = method == "hash"
     bucket = f"bucket_{seed}"
     stages, raw_obs = [], {}
     for s in specs:
         raw_obs[s.name] = Observation(f"raw_{s.name}")
         observed = raws[s.name].observe(raw_obs[s.name], F.count(F.lit(1)).alias("n_rows"))
-        cleaned_rows = clean(observed, s, seeds=(seed,) if keyed else ())
+        cleaned_rows = clean(observed, s, seeds=(seed,))
         snap = new.write(cleaned_rows, f"{stage_dir}/clean_{s.name}")
         stages.append(add_features(snap))
     unified_obs = Observation("unified")
@@ -240,14 +239,12 @@ def run_prepare_training_set(
     source_counts = [F.count_if(F.col("source_dataset") == s.source_dataset).alias(f"source_{i}")
                      for i, s in enumerate(specs)]
     u = new.write(
-        unify(stages, keep=(bucket,) if keyed else ()).observe(
+        unify(stages, keep=(bucket,)).observe(
             unified_obs, F.count(F.lit(1)).alias("n_rows"), *class_counts, *source_counts
         ),
         f"{stage_dir}/unified",
     )
-    balanced = oversample(u, fraction=fraction, method=method, seed=seed, bucket=bucket if keyed else None)
-    if keyed:
-        balanced = balanced.drop(bucket)
+    balanced = oversample(u, fraction=fraction, method=method, seed=seed, bucket=bucket).drop(bucket)
     balanced_obs = Observation("balanced")
     balanced = balanced.observe(balanced_obs, *class_counts, *reports.moment_exprs(FEATURE_COLS))
     written = new.write(training_table(balanced), out_path)

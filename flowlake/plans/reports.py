@@ -40,9 +40,8 @@ CLASS_DISTRIBUTION_SQL = (
 
 def class_distribution_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normal and attack flows after Poisson oversampling of attacks (mean 1.5, seed 42)."""
-    # Sampling reads a materialised table, so a recomputed partition draws the same rows.
-    u = materialize(unified(FlowTables(spark, tables_dir)), "unified_flows")
-    return reports.class_distribution(oversample(u, fraction=1.5, method="poisson", seed=42))
+    u = unified(FlowTables(spark, tables_dir), seeds=(42,))
+    return reports.class_distribution(oversample(u, fraction=1.5, method="poisson", seed=42, bucket="bucket_42"))
 
 
 def dataset_composition(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +56,20 @@ def ancestors(path_col: str = "path") -> F.Column:
 
 
 def validate_files(files: DataFrame, spec_table: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per dataset spec: data files and bytes in its lake folder, landed rows against expected.
+    """Per dataset spec: data files and bytes in its lake folder, landed rows against expected."""
+    return validate_totals(listed_totals(files, spec_table), spec_table, counts)
+
+
+def listed_totals(files: DataFrame, spec_table: DataFrame) -> DataFrame:
+    """``folder, n_files, n_bytes`` of the lake folders from a listing of files.
 
     A file counts as a data file when it sits directly in the folder and its name contains
     '.parquet' (case-sensitive); bytes count files at any depth. Files are matched to folders
     by exploding each path's ancestors and equi-joining on the folder (no cross join); the spec
     table holds one row per dataset.
     """
-    specs = spec_table.select("dataset", F.col("lake_path").alias("folder"), "expected_rows")
-    by_folder = (
+    specs = spec_table.select(F.col("lake_path").alias("folder"))
+    return (
         files.select("path", "length", F.explode(ancestors()).alias("folder"))
         .select(
             "folder",
@@ -70,15 +77,35 @@ def validate_files(files: DataFrame, spec_table: DataFrame, counts: DataFrame) -
             F.substring_index(F.col("path"), "/", -1).alias("name"),
             (F.regexp_replace(F.col("path"), "/[^/]*$", "") == F.col("folder")).alias("direct"),
         )
-        .join(F.broadcast(specs.select("folder")), "folder", "left_semi")
+        .join(F.broadcast(specs), "folder", "left_semi")
         .groupBy("folder")
         .agg(
             F.count_if(F.col("direct") & F.col("name").contains(".parquet")).alias("n_files"),
             F.sum("length").alias("n_bytes"),
         )
     )
+
+
+def folder_totals(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """``folder, n_files, n_bytes`` of existing lake folders, as :func:`listed_totals` gives them.
+
+    The file system adds up each folder itself, hidden files included; no row is made for a file.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for folder in folders:
+        fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path(folder)):
+            data = fs.globStatus(path(f"{folder.rstrip('/')}/*.parquet*"))
+            found.append((folder, len(data), fs.getContentSummary(path(folder)).getLength()))
+    return spark.createDataFrame(found, "folder string, n_files bigint, n_bytes bigint")
+
+
+def validate_totals(totals: DataFrame, spec_table: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per dataset spec: what its folder holds (``folder, n_files, n_bytes``), landed rows against expected."""
+    specs = spec_table.select("dataset", F.col("lake_path").alias("folder"), "expected_rows")
     return (
-        specs.join(by_folder, "folder", "left")
+        specs.join(totals, "folder", "left")
         .join(counts, "dataset", "left")
         .select(
             "dataset",

@@ -144,6 +144,16 @@ def test_poisson_oversampling_statistics(spark):
     assert abs(distinct - 7_769) < 5 * math.sqrt(10_000 * 0.777 * 0.223)
 
 
+def test_poisson_copies_of_keyed_rows_are_repeatable(spark):
+    df = spark.range(20_000).select(F.col("id").cast("string").alias("flow_key"), F.lit(1).alias("binary_label"))
+    counts = {r[0]: r[1] for r in oversample(df.repartition(7), seed=3).groupBy("flow_key").count().collect()}
+    assert counts == {r[0]: r[1] for r in oversample(df.coalesce(1), seed=3).groupBy("flow_key").count().collect()}
+    for k in range(6):
+        share = sum(counts.get(str(i), 0) == k for i in range(20_000)) / 20_000
+        chance = math.exp(-1.5) * 1.5**k / math.factorial(k)
+        assert abs(share - chance) < 5 * math.sqrt(chance / 20_000)
+
+
 def test_rebalancing_without_attacks_returns_input(spark):
     df = spark.createDataFrame([(1, 0), (2, 0)], "id int, binary_label int")
     assert sorted(map(tuple, oversample(df).collect())) == [(1, 0), (2, 0)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowlake.operators.records import add_lineage, add_record_key, encode_records, strip_headers, strip_values
 from flowlake.sources.csv_lines import read_flow_csv, to_columns
-from flowlake.sources.lake import lake_inventory, land_parquet, list_lake
+from flowlake.sources.lake import folder_totals, lake_inventory, land_parquet, list_lake
 
 
 def test_strip_headers_later_column_wins(spark):
@@ -67,6 +67,9 @@ def test_land_parquet_caps_rows_per_file(spark, workdir):
     folders = spark.createDataFrame([("unsw", f"{workdir}/lake/unsw")], "dataset string, folder string")
     inv = lake_inventory(listing, folders).first()
     assert inv.n_files == 3 and inv.n_bytes >= sum(r.length for r in data_files)
+    total = folder_totals(spark, [f"{workdir}/lake/unsw", f"{workdir}/missing"]).collect()
+    assert [(r.folder, r.n_files) for r in total] == [(f"{workdir}/lake/unsw", 3)]
+    assert total[0].n_bytes >= sum(r.length for r in data_files)
     assert spark.read.parquet(f"{workdir}/lake/unsw").count() == 120
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlake.plans import analysis, lake, prepare, quality, reports, streams
+from flowlake.plans import analysis, lake, prepare, quality, reports, streams, training_sets
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -30,6 +30,8 @@ CASES = [
     (quality.file_class_mix, quality.FILE_CLASS_MIX_SQL),
     (analysis.label_conflicts, analysis.LABEL_CONFLICTS_SQL),
     (analysis.source_feature_shift, analysis.SOURCE_FEATURE_SHIFT_SQL),
+    (training_sets.split_training_set, training_sets.SPLIT_TRAINING_SET_SQL),
+    (training_sets.multiclass_training_set, training_sets.MULTICLASS_TRAINING_SET_SQL),
     (lake.message_rejects, lake.MESSAGE_REJECTS_SQL),
     (lake.message_field_coverage, lake.MESSAGE_FIELD_COVERAGE_SQL),
     (lake.validate_lake, lake.VALIDATE_LAKE_SQL),

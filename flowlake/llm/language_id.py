@@ -39,15 +39,17 @@ class Encoder:
         self.dimensions = dimensions
         self.row = np.full(0x110000, -1, np.int32)  # -1: not met yet, -2: no letter
         self.places = [np.zeros((0, dimensions), np.int8)] * 3
+        self.stands_alone = np.zeros(0, bool)  # combining marks need a letter before them
         self._learn(np.array([32]))
 
     def _learn(self, points: np.ndarray) -> None:
         letters = [p for p in points.tolist() if p == 32 or unicodedata.category(chr(p))[0] in "LM"]
         self.row[points] = -2
         self.row[letters] = len(self.places[0]) + np.arange(len(letters))
-        for p in letters:
-            new = np.random.default_rng(p).integers(0, 2, self.dimensions, np.int8) * 2 - 1
-            self.places = [np.vstack([old, np.roll(new, place)]) for place, old in enumerate(self.places)]
+        new = [np.random.default_rng(p).integers(0, 2, self.dimensions, np.int8) * 2 - 1 for p in letters]
+        if new:
+            self.places = [np.vstack([old, np.roll(new, place, axis=1)]) for place, old in enumerate(self.places)]
+        self.stands_alone = np.append(self.stands_alone, [unicodedata.category(chr(p))[0] == "L" for p in letters]).astype(bool)
 
     def vector(self, text: str | None) -> np.ndarray | None:
         """The bundled trigrams of the lower-cased words, scaled to length one; None without letters."""
@@ -58,7 +60,7 @@ class Encoder:
             rows = self.row[points]
         rows = np.maximum(rows, 0).astype(np.int64)
         rows = rows[(rows > 0) | (np.roll(rows, 1) > 0)]  # one space between words
-        if not rows.any():
+        if not self.stands_alone[rows].any():
             return None
         rows = np.concatenate([[0], rows, [0]])
         grams, count = np.unique(rows[:-2] << 42 | rows[1:-1] << 21 | rows[2:], return_counts=True)

@@ -315,3 +315,12 @@ def test_repeated_lines(spark, docs, empty):
     assert left[0] == texts[0] and left[1] == texts[1].rsplit("\n", 1)[0] and left[3] is None and left[4] == ""
     assert fuzzy_lines.without_repeated_lines(docs).columns == docs.columns
     assert fuzzy_lines.repeated_lines(empty).count() == 0
+
+
+def test_texts_without_letters_have_no_language_vector():
+    encoder = language_id.Encoder(64)
+    assert all(encoder.vector(text) is None for text in (None, "", "123 !?", "❤️ 123", "́"))
+    assert encoder.vector("é") is not None
+    together, apart = language_id.Encoder(64), language_id.Encoder(64)
+    apart.vector("ab")
+    assert (together.vector("abc é") == apart.vector("abc é")).all()

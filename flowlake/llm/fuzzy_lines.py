@@ -1,12 +1,13 @@
-"""Removing lines that repeat across documents, small changes included.
+"""Removing lines that repeat across documents.
 
 Lines are normalised (lower case, single spaces) and get a SimHash of their word pairs. Lines whose fingerprints
 differ in at most three of 64 bits agree in one of four 16-bit blocks, on which they are joined; pairs count
 as near if their edit distance is at most a fifth of the longer line. Of each group that near lines connect,
-the first occurrence stays, in order of document and line.
+the first occurrence stays, in order of document and line. Equal lines are always found. A changed word moves many
+bits of a short line's fingerprint, so most such pairs are missed; longer lines are found more often.
 
-Everything is a built-in DataFrame function. Fingerprints, keys and links are made once for each different
-line, so a line that occurs in most documents costs as much as a rare one.
+Everything is a built-in DataFrame function. Each occurrence gets its fingerprint; keys and links are made once
+for each different line.
 
 Defined results for odd input: blank lines always stay and belong to no group; a NULL text stays NULL; rows
 that repeat a doc_id count as one document, and those with a NULL id as one too; an empty table gives an

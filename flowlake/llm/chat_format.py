@@ -35,6 +35,8 @@ from flowlake.session import materialize
 
 TREE_TOKENS = 8192
 PIECE_CHARS = 50_000
+#: Spark reads a whole group of rows at a time, up to 4096, and a tree takes some 100 KB of memory.
+GROUP_TREES = 128
 
 _CONTROL = r"(/?INST\]|/s>|/?ROLE[ \]])"
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -166,7 +168,8 @@ def format_conversations(rows: DataFrame, vocabulary: str | None = None, tree_to
     # Turns sort by their digests: any order in which equal openings are neighbours is depth first.
     ordered = whole.dropDuplicates(["branch"]).repartitionByRange("path").sortWithinPartitions("path")
     trees = ordered.select("branch", "turns").mapInArrow(run, _TREE_SCHEMA)
-    return materialize(trees, "chat_trees"), whole.select("conv_id", "branch")
+    written = materialize(trees, "chat_trees", **{"parquet.block.row.count.limit": GROUP_TREES})
+    return written, whole.select("conv_id", "branch")
 
 
 def read_branches(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -1,9 +1,12 @@
 """Chats read back from their training sequences, and what each token may attend to. All turns are made up."""
 
 import hashlib
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from flowlake.llm import chat_format
 from flowlake.llm.chat_format import escape, format_conversations, formatted_digests, marked, read_turn, unescape
 
 SCHEMA = "conv_id long, turn long, role string, text string, branch string, tokens string"
@@ -70,5 +73,14 @@ def test_escaping(text):
         assert read_turn("".join(marked(role, text))) == (role, text)
 
 
+def test_few_trees_are_read_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "GROUP_TREES", 10)
+    rows = [(k, 0, "user", f"question {k}") for k in range(200)]
+    trees, _ = format_conversations(table(spark, rows).coalesce(1), tree_tokens=4)
+    groups = [pq.ParquetFile(unquote(urlparse(f).path)).metadata for f in trees.inputFiles()]
+    sizes = [m.row_group(k).num_rows for m in groups for k in range(m.num_row_groups)]
+    assert sum(sizes) == 200 and max(sizes) <= 10
+
+
 def test_empty(spark):
     assert formatted_digests(table(spark, [])).collect() == []

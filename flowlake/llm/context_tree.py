@@ -92,6 +92,11 @@ class Mixed(NamedTuple):
     def one(self) -> np.ndarray:
         return self.sure + self.left / 2  # an unseen node says one half
 
+    def log_odds(self) -> np.ndarray:
+        """Natural log odds of a one: as 32-bit numbers they still tell a nearly sure one from a sure one."""
+        one = self.one()
+        return np.log(one) - np.log1p(-one)
+
 
 def mix_down(levels: list[Level], above: Mixed | None = None) -> list[Mixed]:
     """From the shortest contexts (the last level) to the longest."""
@@ -155,9 +160,9 @@ class Lookup:
 class Model:
     """Log10 probabilities of bytes: known grams from a table, others bit by bit from their longest known contexts."""
 
-    def __init__(self, grams: np.ndarray, logs: np.ndarray, nodes: np.ndarray, ones: np.ndarray):
+    def __init__(self, grams: np.ndarray, logs: np.ndarray, nodes: np.ndarray, odds: np.ndarray):
         order = np.argsort(nodes)
-        self.grams, self.nodes, self.ones = Lookup(grams, logs), nodes[order], ones[order]
+        self.grams, self.nodes, self.odds = Lookup(grams, logs), nodes[order], odds[order]
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         out = self.grams.get(grams).astype(np.float64)
@@ -171,12 +176,12 @@ class Model:
         byte, total = gram & 255, np.zeros(len(gram))
         for j in range(8):
             node = gram >> 8 << 8 | 1 << j | byte >> 8 - j
-            one, open_ = np.full(len(gram), 0.5), np.ones(len(gram), bool)
+            odds, open_ = np.zeros(len(gram)), np.ones(len(gram), bool)
             for depth in range(DEPTH, -1, -1):
                 key = tagged(depth, node & ((1 << 8 * depth + 8) - 1))
                 at = np.searchsorted(self.nodes, key).clip(0, max(0, len(self.nodes) - 1))
                 hit = open_ & (self.nodes[at] == key) if len(self.nodes) else np.zeros(len(gram), bool)
-                one[hit] = self.ones[at[hit]]
+                odds[hit] = self.odds[at[hit]]
                 open_ &= ~hit
-            total += np.log10(np.where(byte >> 7 - j & 1, one, 1 - one))
+            total -= np.logaddexp(0, np.where(byte >> 7 - j & 1, -odds, odds)) / np.log(10)
         return total

@@ -2,8 +2,8 @@
 
 1. One pass over the training documents counts words and byte sequences; Spark adds the counts up.
 2. The context tree is built in parts that share no long context (``context_tree``).
-3. One pass over all documents adds up the log10 probabilities of their bytes. The model is broadcast in
-   slices of bounded size, each for some contexts; most corpora need one slice.
+3. Passes over all documents add up the log10 probabilities of their bytes. The model is broadcast in slices
+   of bounded size, each for some contexts and with a pass of its own, so that no machine holds all of a large one.
 4. Words are scored by their counts: frequent ones from a bounded table, the many rare ones by a join.
 
 Texts are scored as their words (runs other than ASCII white space, A-Z lower-cased) with single spaces and
@@ -28,22 +28,22 @@ from flowlake.llm import context_tree as tree
 from flowlake.llm.common import documents
 from flowlake.session import materialize
 
-TEXT_BYTES = 4 << 20
+COUNTED_BYTES, SCORED_BYTES = 4 << 20, 1 << 19
 FREQUENT_WORDS = 1_000_000
-SLICE_NODES = 12_000_000
+SLICE_NODES = 3_000_000
 PART_GRAMS = 500_000
 GRAM, WORD, NODE = 0, 1, 2
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    """Slices of the batches with about TEXT_BYTES of text, and the words of each text (last column)."""
+def _units(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Slices of the batches with about ``text_bytes`` of text, and the words of each text (last column)."""
     for batch in batches:
         start = size = 0
         words: list[list[bytes]] = []
         for k, text in enumerate(batch.column(batch.num_columns - 1)):
             words.append((text.as_py() or b"").lower().split())
             size += len(text.as_py() or b"")
-            if size >= TEXT_BYTES or k == batch.num_rows - 1:
+            if size >= text_bytes or k == batch.num_rows - 1:
                 yield batch.slice(start, k + 1 - start), words
                 start, size, words = k + 1, 0, []
 
@@ -72,7 +72,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "key", "n"])
                     parts.clear()
 
-        for _, words in _units(batches):
+        for _, words in _units(batches, COUNTED_BYTES):
             grams, _ = tree.buffer_grams([b" ".join(w) for w in words])
             found[GRAM].append(np.unique(grams, return_counts=True))
             counted = Counter(w for text in words for w in text)
@@ -92,7 +92,7 @@ def _subtrees(grams: DataFrame, parts: int, build: Callable[[pd.DataFrame], pd.D
 
 
 def train(counts: DataFrame) -> DataFrame:
-    """``kind, context, key, value``: log10 probabilities of known grams, and of a one at each node."""
+    """``kind, context, key, value``: log10 probabilities of known grams, and the log odds of a one at each node."""
     spark = counts.sparkSession
     grams = counts.where(F.col("kind") == GRAM)
     parts = grams.count() // PART_GRAMS + 8
@@ -115,12 +115,12 @@ def train(counts: DataFrame) -> DataFrame:
         one = mixed[-1].one()[leaf].reshape(8, -1)
         bits = np.stack([gram >> 7 - j & 1 for j in range(8)])
         out = [(GRAM, gram, gram >> 8, np.log10(np.where(bits, one, 1 - one)).sum(axis=0))]
-        out += [(NODE, tree.tagged(tree.SPLIT_DEPTH + k, m.key), m.key >> 8, m.one()) for k, m in enumerate(mixed)]
+        out += [(NODE, tree.tagged(tree.SPLIT_DEPTH + k, m.key), m.key >> 8, m.log_odds()) for k, m in enumerate(mixed)]
         frames = [pd.DataFrame({"kind": kind, "context": c & 65535, "key": key, "value": v}) for kind, key, c, v in out]
         return pd.concat(frames)
 
     schema = "kind int, context int, key long, value float"
-    rows = [pd.DataFrame({"kind": NODE, "context": -1, "key": tree.tagged(d, m.key), "value": m.one()}) for d, m in enumerate(top)]
+    rows = [pd.DataFrame({"kind": NODE, "context": -1, "key": tree.tagged(d, m.key), "value": m.log_odds()}) for d, m in enumerate(top)]
     return _subtrees(grams, parts, values, schema).union(spark.createDataFrame(pd.concat(rows), schema))
 
 
@@ -128,14 +128,14 @@ def _slice_of(context: np.ndarray, slices: int) -> np.ndarray:
     return (context * 40503 >> 4) % slices
 
 
-def _model_slices(model: DataFrame, slices: int) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-    for k in range(slices):
-        mine = (F.col("context") == -1) | (F.expr(f"shiftright(context * 40503L, 4) % {slices}") == k)
-        part = model.where(mine).select("kind", "key", "value").toArrow()
-        kind, key, value = (part.column(i).to_numpy() for i in range(3))
-        arrays = (key[kind == GRAM], value[kind == GRAM], key[kind == NODE], value[kind == NODE])
-        del part, kind, key, value
-        yield k, arrays
+def _model_slice(model: DataFrame, k: int, slices: int) -> tuple[np.ndarray, ...]:
+    """Keys and values of the grams, then of the nodes, that slice ``k`` needs."""
+    mine = model.where((F.col("context") == -1) | (F.expr(f"shiftright(context * 40503L, 4) % {slices}") == k))
+    columns = []
+    for kind in (GRAM, NODE):
+        part = mine.where(F.col("kind") == kind).select("key", "value").toArrow()
+        columns += [part.column("key").to_numpy(), part.column("value").to_numpy()]
+    return tuple(columns)
 
 
 def _frequent(words: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -175,13 +175,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     if slices > 1:  # written, so that a row has the same number in each slice
         rows = materialize(rows, "numbered_texts")
     scores = None
-    for k, arrays in _model_slices(model, slices):
-        shared = spark.sparkContext.broadcast((arrays, frequent, frequent_n))
+    for k in range(slices):
+        shared = spark.sparkContext.broadcast((_model_slice(model, k, slices), *((frequent, frequent_n) if k == 0 else (frequent[:0], frequent_n[:0]))))
 
-        def run(batches: Iterator[pa.RecordBatch], k=k, slices=slices, shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], k=k, shared=shared) -> Iterator[pa.RecordBatch]:
             arrays, frequent, frequent_n = shared.value
             lm = tree.Model(*arrays)
-            for batch, words in _units(batches):
+            for batch, words in _units(batches, SCORED_BYTES):
                 grams, start = tree.buffer_grams([b" ".join(w) for w in words])
                 if slices > 1:
                     mine = _slice_of(grams >> 8 & 65535, slices) == k
@@ -200,8 +200,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             run,
             "row long, doc_id long, trained_on boolean, n_bytes long, score double, n_words long, n_known long, word_logs double, rare array<long>",
         ).withColumn("slice", F.lit(k))
+        part = materialize(part, "text_scores")
+        shared.destroy()
         scores = part if scores is None else scores.union(part)
-    scores = materialize(scores, "text_scores")
     rare = scores.where("slice = 0").select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < least), "key")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     out = scores.where("slice = 0").drop("rare", "slice").join(rare, "row", "left")

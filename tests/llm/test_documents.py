@@ -288,6 +288,17 @@ def test_scores_follow_context_tree_weighting(spark):
         assert (found[k].n_tokens, found[k].n_known) == (len(words), sum(counts[w] > 0 for w in words))
 
 
+def test_surprises_have_finite_scores_however_much_was_trained_on(spark):
+    usual = b"\xff" * 4 + b"a"  # 400 million texts begin with an a, and a b follows each
+    grams = [int.from_bytes(usual + b"b", "big"), int.from_bytes(b"\xff" * 5 + b"a", "big")]
+    counts = spark.createDataFrame([(text_scoring.GRAM, g, 400_000_000) for g in grams], "kind int, key long, n long")
+    model = context_tree.Model(*text_scoring._model_slice(text_scoring.train(counts), 0, 1))
+    surprise = [int.from_bytes(usual + bytes([other]), "big") for other in (0x20, ord("`"), 0xC3)]
+    logs = model.log10(np.array([*grams, *surprise], np.int64))
+    assert np.isfinite(logs).all()
+    assert (logs[:2] > -0.01).all() and (logs[2:] < -5).all() and (logs[2:] > -40).all()
+
+
 def test_scores_in_slices_equal_those_in_one(spark, docs, empty, monkeypatch):
     unnamed = [(None, prose(31, 50)), (None, prose(32, 9)), (7, prose(33, 70)), (7, None)]
     docs = docs.select("doc_id", "text").union(spark.createDataFrame(unnamed, "doc_id long, text string"))

@@ -58,8 +58,10 @@ def near_groups(keyed: DataFrame, close: Callable[[Column, Column], Column], con
     confirm = confirm or (lambda pairs: pairs)
     keyed = materialize(keyed, "keyed_items")
     first = keyed.groupBy("key").agg(F.min(F.struct("node", "sign")).alias("first"), F.count(F.lit(1)).alias("n"))
-    shared = materialize(keyed.join(first.where("n > 1").drop("n"), "key"), "shared_keys")
-    near_first = shared.where((F.col("node") != F.col("first.node")) & close(F.col("sign"), F.col("first.sign")))
+    is_near = (F.col("node") != F.col("first.node")) & close(F.col("sign"), F.col("first.sign"))
+    # Two items that share a key by chance are done with once they are compared.
+    shared = materialize(keyed.join(first.where("n > 1"), "key").where((F.col("n") > 2) | is_near).drop("n"), "shared_keys")
+    near_first = shared.where(is_near)
     stars = materialize(confirm(near_first.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()), "stars")
     group = connected_components(stars)
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flowlake.llm import context_tree, decontamination, fuzzy_lines, fuzzy_simhash, golay, language_id
+from flowlake.llm import context_tree, decontamination, fuzzy_lines, fuzzy_simhash, golay, language_id, linking
 from flowlake.llm import quality_rules, sharding, source_mix, text_scoring
 from flowlake.llm.linking import connected_components
 
@@ -152,6 +152,18 @@ def test_groups_of_many_near_fingerprints_lose_no_link(spark):
     assert {k: named.get(k, k) for k in signed} == brute_groups(signed, 4)
 
 
+def test_pairs_that_share_a_key_by_chance_are_not_kept(spark, monkeypatch):
+    written = {}
+    keep = lambda df, name: written.setdefault(name, df.localCheckpoint())
+    monkeypatch.setattr(linking, "materialize", lambda df, name: keep(df, name) if name == "shared_keys" else df.localCheckpoint())
+    by_chance = [(k, 2 * k + j, j * 0xFFFF) for k in range(50) for j in range(2)]
+    near = [(50, 200, 0), (50, 201, 1), (51, 300, 0), (51, 301, 0xFFFF), (51, 302, 0xFFFE)]
+    keyed = spark.createDataFrame(by_chance + near, "key long, node long, sign long")
+    groups = linking.near_groups(keyed, lambda a, b: fuzzy_simhash.differing_bits(a, b) <= 4)
+    assert {r.node: r.component for r in groups.collect()} == {200: 200, 201: 200, 301: 301, 302: 301}
+    assert written["shared_keys"].count() == 4
+
+
 def test_long_chains_form_one_component(spark):
     nodes = list(range(200))
     random.Random(6).shuffle(nodes)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlake.llm.common import documents, numbered_rows
-from flowlake.session import materialize
+from flowlake.session import materialize_alone
 from flowlake.sources.tables import read_table
 
 Q = 12
@@ -166,12 +166,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def keep_clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    rows = numbered_rows(docs)
-    found = benchmark_passages(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
-    leaks = materialize(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
-    return rows.join(leaks, "row", "left_anti").select("doc.*")
+def keep_clean_documents(docs: DataFrame, benchmark: DataFrame, stored: bool = False) -> DataFrame:
+    """The documents that hold no benchmark item. ``stored`` is that of ``numbered_rows``."""
+    rows = numbered_rows(docs, stored)
+
+    def leaks() -> DataFrame:
+        found = benchmark_passages(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
+        return found.select(F.col("doc_id").alias("row")).distinct()
+
+    return rows.join(materialize_alone(docs.sparkSession, leaks, "leaks"), "row", "left_anti").select("doc.*")
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

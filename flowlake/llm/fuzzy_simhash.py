@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 from flowlake.llm.common import documents, numbered_rows
 from flowlake.llm.golay import nearby_codewords
 from flowlake.llm.linking import near_groups
-from flowlake.session import materialize
+from flowlake.session import materialize, materialize_alone
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -109,16 +109,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     return rows.join(named, "sign").select("doc_id", F.lpad(F.lower(F.hex("sign")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: of each group one row stays, the first by doc_id, NULL ids last."""
-    rows = numbered_rows(docs)
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
-    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
-    places = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("place"))
-    groups = materialize(groups.join(places, "row"), "near_groups")
-    first = groups.groupBy("group").agg(F.min("place").alias("first"))
-    copies = groups.join(first, "group").where("row != first.row").select("row")
-    return rows.join(materialize(copies, "near_copies"), "row", "left_anti").select("doc.*")
+def keep_one_of_each(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """The documents without near-duplicates: of each group one row stays, the first by doc_id, NULL ids last.
+
+    ``stored`` is that of ``numbered_rows``.
+    """
+    rows = numbered_rows(docs, stored)
+
+    def copies() -> DataFrame:
+        groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+        groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+        places = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("place"))
+        groups = materialize(groups.join(places, "row"), "near_groups")
+        first = groups.groupBy("group").agg(F.min("place").alias("first"))
+        return groups.join(first, "group").where("row != first.row").select("row")
+
+    return rows.join(materialize_alone(docs.sparkSession, copies, "near_copies"), "row", "left_anti").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

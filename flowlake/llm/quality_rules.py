@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlake.llm.common import documents
-from flowlake.session import materialize
+from flowlake.llm.common import documents, numbered_rows
+from flowlake.session import materialize, materialize_alone
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -130,10 +130,18 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source", min_d
     return x.join(t, same, "left").withColumn("kept", ~F.col("base_failed") & inside).drop(*t.columns)
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the base rules and the fences of their language and source, columns unchanged."""
-    packed = docs.select(F.struct("*").alias("doc"), "text", "lang", "source")
-    return judge(measure_texts(packed).drop("text")).where("kept").select("doc.*")
+def keep_good_documents(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """The documents that pass the base rules and the fences of their language and source, columns unchanged.
+
+    ``stored`` is that of ``numbered_rows``.
+    """
+    rows = numbered_rows(docs, stored)
+
+    def failed() -> DataFrame:
+        measured = measure_texts(rows.select("row", "doc.text", "doc.lang", "doc.source")).drop("text")
+        return judge(measured).where("kept is not true").select("row")
+
+    return rows.join(materialize_alone(docs.sparkSession, failed, "failed_rows"), "row", "left_anti").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlake.llm.common import documents
-from flowlake.session import materialize
+from flowlake.llm.common import documents, numbered_rows
+from flowlake.session import materialize, materialize_alone
 
 BLOCK_DOCS = 16
 SMOOTHING = 0.7
@@ -116,10 +116,19 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     return x.select((F.col("block") * block_docs + F.col("_at") % block_docs).alias("position"), "block", "epoch", *docs.columns)
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The documents as often as the mix has them, columns unchanged; written files follow each other in its order."""
-    packed = docs.select("doc_id", "source", F.struct("*").alias("doc"))
-    return mix_sources(packed, weights).repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
+def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, stored: bool = False) -> DataFrame:
+    """The documents as often as the mix has them, columns unchanged; written files follow each other in its order.
+
+    The mix is made of row numbers, and texts move only once it is known. ``stored`` is that of ``numbered_rows``.
+    """
+    rows = numbered_rows(docs, stored)
+
+    def places() -> DataFrame:
+        packed = rows.select("doc.doc_id", "doc.source", F.col("row").alias("doc"))
+        return mix_sources(packed, weights).select("position", F.col("doc").alias("row"))
+
+    mixed = rows.join(materialize_alone(docs.sparkSession, places, "mix_places"), "row")
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("doc.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

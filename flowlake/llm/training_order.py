@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlake.llm.common import documents
-from flowlake.session import scratch_path
+from flowlake.session import materialize, materialize_alone, scratch_path
 
 SEQUENCE_TOKENS = 2048
 ROWS_PER_SHARD = 4096
+SHUFFLES = 4
 KEY = 20_260_301
 ROUNDS = 4
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -119,10 +120,19 @@ def write_training_order(
     One row for each part of a document: ``doc_id, doc_start, n_tokens`` (part of its tokens), ``slot``,
     ``start`` (within the sequence), ``shard`` and ``shard_row``.
     """
-    spark = docs.sparkSession
-    packed = f"{path}/sequences"
-    token_sequences(docs, vocabulary, length).write.option("compression", "zstd").parquet(packed)
-    sequences = spark.read.parquet(packed)
+
+    def write() -> DataFrame:
+        sequences = materialize(token_sequences(docs, vocabulary, length), "token_sequences", compression="zstd")
+        return _write_shards(sequences, path, rows_per_shard, key)
+
+    return materialize_alone(docs.sparkSession, write, "token_places")
+
+
+def _write_shards(sequences: DataFrame, path: str, rows_per_shard: int, key: int) -> DataFrame:
+    """Write the shards of ``token_sequences``; returns where each document went.
+
+    A quarter of the shards is shuffled at a time, so that shuffle files never hold all tokens once more.
+    """
     tasks = sequences.groupBy("task").count()
     before = F.sum("count").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     tasks = tasks.select("task", F.coalesce(before, F.lit(0)).alias("before"))  # one row for each file that was read
@@ -135,8 +145,12 @@ def write_training_order(
     placed = sequences.join(F.broadcast(tasks), "task").withColumn("slot", slot(F.col("before") + F.col("row")))
     placed = placed.withColumn("shard", F.expr(f"cast(slot div {rows_per_shard} as int)"))
     shards = placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-    shards = shards.repartitionById(max(1, -(-total // rows_per_shard)), F.col("shard")).sortWithinPartitions("shard", "slot")
-    shards.drop("slot").write.partitionBy("shard").option("lineSep", "\0\0").text(f"{path}/shards")
+    n_shards = max(1, -(-total // rows_per_shard))
+    step = -(-n_shards // SHUFFLES)
+    for first in range(0, n_shards, step):
+        part = shards.where(F.col("shard").between(first, first + step - 1)).repartitionById(step, F.col("shard") - first)
+        out = part.sortWithinPartitions("shard", "slot").drop("slot").write.mode("append" if first else "errorifexists")
+        out.partitionBy("shard").option("lineSep", "\0\0").text(f"{path}/shards")
     parts = placed.select("slot", "shard", F.expr(f"slot % {rows_per_shard}").alias("shard_row"), F.inline("spans"))
     return parts.select("doc_id", "doc_start", "n_tokens", "slot", "start", "shard", "shard_row")
 

@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from flowlake.llm import context_tree, decontamination, fuzzy_lines, fuzzy_simhash, golay, language_id, linking
 from flowlake.llm import quality_rules, sharding, source_mix, text_scoring
 from flowlake.llm.linking import connected_components
+from flowlake.session import work_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, n_words string, score string"
@@ -138,6 +139,26 @@ def test_rows_are_removed_one_by_one_though_ids_repeat_or_are_null(spark):
     assert pairs(left) == Counter([*lines[:2], (3, ""), lines[3]])
 
 
+def test_stages_on_stored_tables_leave_no_copy_of_the_texts(spark, docs, workdir):
+    item = prose(7, 20)
+    docs.union(spark.createDataFrame([(900, f"{prose(31, 70)} {item}", "xx", "s1", "a", "b", "c")], SCHEMA)).write.parquet(f"{workdir}/docs")
+    stored, bench = spark.read.parquet(f"{workdir}/docs"), spark.createDataFrame([(5, item)], "item_id long, text string")
+    root = Path(work_root(spark).removeprefix("file:"))
+    size = lambda folder: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    stages = [
+        quality_rules.keep_good_documents,
+        fuzzy_simhash.keep_one_of_each,
+        lambda rows, **how: decontamination.keep_clean_documents(rows, bench, **how),
+        source_mix.in_mixed_order,
+    ]
+    for stage in stages:
+        before = size(root)
+        found = stage(stored, stored=True)
+        rows = Counter(found.collect())
+        assert size(root) - before < size(Path(workdir)) / 4
+        assert rows == Counter(stage(stored).collect()) and found.columns == docs.columns
+
+
 def test_groups_of_many_near_fingerprints_lose_no_link(spark):
     r = random.Random(5)
     signs = set()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowlake.llm.common import documents, numbered_rows
 from flowlake.llm.linking import near_groups
-from flowlake.session import materialize
+from flowlake.session import materialize, materialize_alone
 
 MAX_BITS = 3
 BLOCK_BITS = 16
@@ -68,15 +68,19 @@ def _close(a: Column, b: Column) -> Column:
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, group, kept`` for every line with a word."""
-    lines = materialize(with_signs(normalised_lines(docs)), "lines")
+    """``doc_id, line_no, group, kept`` for every line with a word.
+
+    The documents are read three times, so that only texts of lines to be compared are written.
+    """
+    lines = materialize(with_signs(normalised_lines(docs)).drop("line"), "lines")
     signs = materialize(lines.select("node", "sign").distinct(), "line_signs")
     blocks = [F.expr(f"{k} * 65536L + (shiftrightunsigned(sign, {k * BLOCK_BITS}) & 65535)") for k in range(64 // BLOCK_BITS)]
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "line_pairs")
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = lines.select("node", "line").join(wanted, "node", "left_semi").groupBy("node").agg(F.max("line").alias("line"))
+        texts = normalised_lines(docs).select("node", "line").join(wanted, "node", "left_semi")
+        texts = texts.groupBy("node").agg(F.max("line").alias("line"))
         texts = materialize(texts, "line_texts")
         x = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         edits = f"cast(floor({1 - MIN_SIMILARITY:.3f} * greatest(char_length(line_a), char_length(line_b))) as int)"
@@ -84,8 +88,9 @@ def line_groups(docs: DataFrame) -> DataFrame:
         limits = [*(f"least({edits}, {few})" for few in FEW_EDITS), edits]
         return x.where(F.expr(" or ".join(f"levenshtein(line_a, line_b, {n}) >= 0" for n in limits))).select("a", "b")
 
-    near = near_groups(signs.select(F.explode(F.array(*blocks)).alias("key"), "node", "sign"), _close, similar)
-    places = lines.select("doc_id", "line_no", "node").join(materialize(near, "line_groups"), "node", "left")
+    keyed = signs.select(F.explode(F.array(*blocks)).alias("key"), "node", "sign")
+    near = materialize_alone(docs.sparkSession, lambda: near_groups(keyed, _close, similar), "line_groups")
+    places = lines.select("doc_id", "line_no", "node").join(near, "node", "left")
     places = materialize(places.select("doc_id", "line_no", F.coalesce("component", "node").alias("group")), "line_places")
     first = places.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
     kept = F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
@@ -95,7 +100,8 @@ def line_groups(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, n_lines, dropped``: lines with a word, and the numbers (from 0) of those that repeat others."""
     dropped = F.sort_array(F.collect_list(F.when(~F.col("kept"), F.col("line_no"))))
-    return line_groups(docs).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_lines"), dropped.alias("dropped"))
+    numbers = [F.count(F.lit(1)).alias("n_lines"), dropped.alias("dropped")]
+    return materialize_alone(docs.sparkSession, lambda: line_groups(docs).groupBy("doc_id").agg(*numbers), "repeated_lines")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -361,6 +361,21 @@ def test_repeated_lines(spark, docs, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def test_only_lines_to_be_compared_are_written(spark, monkeypatch):
+    written, write = [], fuzzy_lines.materialize
+
+    def noted(df, name):
+        found = write(df, name)
+        written.extend(r.line for r in found.select("line").collect()) if "line" in found.columns else None
+        return found
+
+    monkeypatch.setattr(fuzzy_lines, "materialize", noted)
+    long = prose(41, 60)
+    made = spark.createDataFrame([(k, f"{prose(50 + k, 40)}\n{long}{' x' * (k == 3)}") for k in range(6)], "doc_id long, text string")
+    assert {r.doc_id: r.dropped for r in fuzzy_lines.repeated_lines(made).collect()}[5] == [1]
+    assert set(written) <= {long, f"{long} x"}
+
+
 def test_texts_without_letters_have_no_language_vector():
     encoder = language_id.Encoder(64)
     assert all(encoder.vector(text) is None for text in (None, "", "123 !?", "❤️ 123", "́"))
